@@ -2,9 +2,9 @@
 
 The input folder holds the four input tables (``traffic_counts``,
 ``weather_log``, ``local_authorities``, ``ons_regions``) as Parquet; the event
-jobs read ``events``. Every job returns a DataFrame; jobs that write warehouse
-tables write them into a fresh folder under the session's shared checkpoint
-folder (see :mod:`starmart.session`) and return what they wrote.
+jobs read ``events``. Every job returns a DataFrame. Jobs that write tables
+write them into a fresh folder under the session's shared checkpoint folder
+(see :mod:`starmart.session`) and return what they wrote, read back.
 
 Run one from the command line with ``python -m starmart <job> <input_folder>``.
 """
@@ -12,19 +12,27 @@ Run one from the command line with ``python -m starmart <job> <input_folder>``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import reports
+from starmart.plans import build, counts, quality, reports, weather
+from starmart.plans import approx as approx_plans
+from starmart.plans import events as event_plans
+from starmart.plans.dimensions import authorities_without_region as _authorities_without_region
 from starmart.plans.dimensions import authority_dimension
+from starmart.plans.facts import count_hours, nearest_weather
+from starmart.schema import WEATHER_TOLERANCE_SECONDS
+from starmart.session import new_run_folder
 from starmart.sources.inputs import Inputs
+from starmart.sources.warehouse import Warehouse
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs(spark, folder)
 
 
-def _rows(spark: SparkSession, folder: str, weather: bool = False) -> DataFrame:
+def _rows(spark: SparkSession, folder: str, weather_too: bool = False) -> DataFrame:
     i = _inputs(spark, folder)
-    return reports.report_rows(i.traffic_counts, i.weather_log if weather else None)
+    return reports.report_rows(i.traffic_counts, i.weather_log if weather_too else None)
 
 
 def _authorities(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +40,14 @@ def _authorities(spark: SparkSession, folder: str) -> DataFrame:
     return authority_dimension(i.local_authorities, i.ons_regions)
 
 
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, label))
+
+
+def _measurements(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_measurements(_inputs(spark, folder).weather_log)
+
+
 # -- the three notebook reports -----------------------------------------------
 
 
@@ -42,9 +58,329 @@ def category_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def motorcycles_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Mean motorcycle count per weather description, highest first."""
-    return reports.motorcycles_by_weather(_rows(spark, folder, weather=True))
+    return reports.motorcycles_by_weather(_rows(spark, folder, weather_too=True))
 
 
 def busiest_road_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The road name with the highest mean count per fact in each year."""
     return reports.busiest_road_per_year(_rows(spark, folder))
+
+
+# -- further fact reports ------------------------------------------------------
+
+
+def busiest_road_per_authority(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.busiest_road_per_authority(_rows(spark, folder))
+
+
+def peak_hour_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peak_hour_by_weekday(_rows(spark, folder))
+
+
+def monthly_traffic_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_traffic_trend(_rows(spark, folder))
+
+
+def quarterly_profile_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quarterly_profile_by_category(_rows(spark, folder))
+
+
+def rain_vs_fine_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rain_vs_fine_by_category(_rows(spark, folder, weather_too=True))
+
+
+def weekday_weekend_ratio_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekday_weekend_ratio_by_category(_rows(spark, folder))
+
+
+def weather_effect_on_cycling(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weather_effect_on_cycling(_rows(spark, folder, weather_too=True))
+
+
+def weather_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weather_match_rate(_rows(spark, folder, weather_too=True))
+
+
+def top_roads_by_hgv_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_roads_by_hgv_per_year(_rows(spark, folder))
+
+
+def traffic_by_region_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.traffic_by_region_and_year(
+        _rows(spark, folder), _authorities(spark, folder)
+    )
+
+
+def vehicle_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vehicle_mix_by_region(_rows(spark, folder), _authorities(spark, folder))
+
+
+def mean_by_road_and_vehicle_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.mean_by_road_and_vehicle_category(_inputs(spark, folder).traffic_counts)
+
+
+# -- count row analyses ---------------------------------------------------------
+
+
+def read_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.typed_count_rows(_inputs(spark, folder).traffic_counts)
+
+
+def unpivot_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.unpivot_vehicle_counts(_inputs(spark, folder).traffic_counts)
+
+
+def hourly_profile_by_road_category(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.hourly_profile_by_road_category(_inputs(spark, folder).traffic_counts)
+
+
+def mean_hourly_flow_per_point_year(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.mean_hourly_flow_per_point_year(_inputs(spark, folder).traffic_counts)
+
+
+def traffic_index_by_road_category(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.traffic_index_by_road_category(_inputs(spark, folder).traffic_counts)
+
+
+def year_over_year_change_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.year_over_year_change_by_authority(_inputs(spark, folder).traffic_counts)
+
+
+def authority_rank_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.authority_rank_per_year(_inputs(spark, folder).traffic_counts)
+
+
+def direction_balance_per_point(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.direction_balance_per_point(_inputs(spark, folder).traffic_counts)
+
+
+def peak_hour_per_count_point(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.peak_hour_per_count_point(_inputs(spark, folder).traffic_counts)
+
+
+def count_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.count_day_completeness(_inputs(spark, folder).traffic_counts)
+
+
+def count_point_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.count_point_registry(_inputs(spark, folder).traffic_counts)
+
+
+def vehicle_km_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.vehicle_km_by_region_year(
+        _inputs(spark, folder).traffic_counts, _authorities(spark, folder)
+    )
+
+
+# -- data quality ---------------------------------------------------------------
+
+
+def dedupe_count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a cleaned copy of the count rows, each repeated delivery once."""
+    out = new_run_folder(spark, "dedupe_count_rows")
+    quality.distinct_count_rows(_inputs(spark, folder).traffic_counts).write.mode(
+        "overwrite"
+    ).parquet(out)
+    return spark.read.parquet(out)
+
+
+def repeated_count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_count_rows(_inputs(spark, folder).traffic_counts)
+
+
+def road_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.road_type_conflicts(_inputs(spark, folder).traffic_counts)
+
+
+def year_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.year_date_conflicts(_inputs(spark, folder).traffic_counts)
+
+
+def validate_count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every count row and write it, in one pass, either to the passed rows
+    (unchanged) or to the quarantine with its first failing reason. Returns the
+    quarantined rows."""
+    i = _inputs(spark, folder)
+    out = new_run_folder(spark, "validate_count_rows")
+    checked = quality.checked_count_rows(i.traffic_counts, i.local_authorities)
+    quality.write_checked_rows(checked, out)
+    return quality.failed_count_rows(quality.read_checked_rows(spark, out, passed=False))
+
+
+def orphan_authority_codes(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return quality.orphan_authority_codes(
+        i.traffic_counts, i.weather_log, _authorities(spark, folder)
+    )
+
+
+def authorities_without_region(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return _authorities_without_region(i.local_authorities, i.ons_regions)
+
+
+# -- weather log ------------------------------------------------------------------
+
+
+def parse_weather_log(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.parse_weather_log(_inputs(spark, folder).weather_log)
+
+
+def quarantine_weather_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every weather line that gives no measurement, with its reason."""
+    out = new_run_folder(spark, "weather_quarantine")
+    weather.quarantined_weather_lines(_inputs(spark, folder).weather_log).write.mode(
+        "overwrite"
+    ).parquet(out)
+    return spark.read.parquet(out)
+
+
+def conflicting_weather_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.conflicting_reports(_inputs(spark, folder).weather_log)
+
+
+def late_weather_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.late_reports_per_day(_inputs(spark, folder).weather_log)
+
+
+def rain_episodes_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.rain_spells(weather.chosen_descriptions(_inputs(spark, folder).weather_log))
+
+
+def weather_condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_condition_frequency(
+        weather.chosen_descriptions(_inputs(spark, folder).weather_log)
+    )
+
+
+def weather_condition_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return weather.weather_condition_by_region(
+        weather.chosen_descriptions(_inputs(spark, folder).weather_log),
+        _authorities(spark, folder),
+    )
+
+
+# -- temporal joins -----------------------------------------------------------------
+
+
+def nearest_weather_per_count_hour(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return nearest_weather(
+        count_hours(i.traffic_counts), weather.weather_measurements(i.weather_log)
+    ).select("local_authority_ons_code", "count_time", "weather_id", "weather_time", "gap_seconds")
+
+
+def weather_candidates_within_band(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return event_plans.weather_candidates(
+        count_hours(i.traffic_counts),
+        weather.weather_measurements(i.weather_log),
+        WEATHER_TOLERANCE_SECONDS,
+    )
+
+
+def nearest_view_for_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return event_plans.nearest_view_for_purchase(_inputs(spark, folder).events)
+
+
+def views_within_band_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return event_plans.views_within_band_of_purchase(_inputs(spark, folder).events)
+
+
+# -- approximate summaries --------------------------------------------------------------
+
+
+def approx_distinct_points_per_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_plans.distinct_points_per_region_year(
+        _inputs(spark, folder).traffic_counts, _authorities(spark, folder)
+    )
+
+
+def approx_car_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_plans.car_count_quantiles(_inputs(spark, folder).traffic_counts)
+
+
+def approx_weather_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_plans.weather_delay_quantiles(_inputs(spark, folder).weather_log)
+
+
+def approx_heavy_hitter_roads(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_plans.heavy_hitter_roads(_inputs(spark, folder).traffic_counts)
+
+
+# -- warehouse loads ----------------------------------------------------------------------
+
+
+def load_authority_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "authorities")
+    build.load_authority_dimension(wh, _inputs(spark, folder))
+    return wh.read("authorities")
+
+
+def load_road_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "roads")
+    build.load_road_dimension(wh, _inputs(spark, folder))
+    return wh.read("roads")
+
+
+def load_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "time")
+    build.load_time_dimension(wh, _inputs(spark, folder))
+    return wh.read("time")
+
+
+def load_weather_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "weather")
+    build.load_weather_dimension(wh, _inputs(spark, folder))
+    return wh.read("weather")
+
+
+def stage_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _warehouse(spark, "staging")
+    i = _inputs(spark, folder)
+    build.load_weather_dimension(wh, i)
+    build.stage_weather_measurements(wh, i)
+    return wh.read(build.STAGING)
+
+
+def _prepared_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, Inputs]:
+    """A fresh warehouse with every dimension and the staged measurements written."""
+    wh = _warehouse(spark, label)
+    i = _inputs(spark, folder)
+    build.create_warehouse(wh)
+    build.load_vehicle_dimension(wh)
+    build.load_authority_dimension(wh, i)
+    build.load_road_dimension(wh, i)
+    build.load_time_dimension(wh, i)
+    build.load_weather_dimension(wh, i)
+    build.stage_weather_measurements(wh, i)
+    return wh, i
+
+
+def load_traffic_facts(spark: SparkSession, folder: str) -> DataFrame:
+    wh, i = _prepared_warehouse(spark, folder, "facts")
+    build.load_traffic_facts(wh, i)
+    return wh.facts()
+
+
+def append_facts_for_source(
+    spark: SparkSession, folder: str, source: str = "NorthEngland"
+) -> DataFrame:
+    """Append one source's facts to the fact table; returns the appended facts."""
+    wh, i = _prepared_warehouse(spark, folder, "append")
+    build.append_facts_for_source(wh, i, source)
+    return wh.read("facts").where(F.col("source") == source).drop("source")
+
+
+def resume_build_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Load facts source by source with commit records; a rerun skips committed
+    sources. Returns the facts per source."""
+    wh, i = _prepared_warehouse(spark, folder, "resume")
+    build.resume_fact_load(wh, i)
+    return build.facts_per_source(wh)
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the whole warehouse from the input folder; row counts per table."""
+    root = new_run_folder(spark, "warehouse")
+    return build.build_warehouse(spark, folder, root)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
@@ -297,16 +297,14 @@ def vehicle_mix_by_region(rows: DataFrame, authorities_dim: DataFrame) -> DataFr
     per_cat = placed.groupBy("region_name", "category").agg(
         F.sum("total").cast("bigint").alias("vehicles")
     )
-    region_total = per_cat.groupBy("region_name").agg(F.sum("vehicles").alias("__region_total"))
-    return per_cat.join(
-        region_total, per_cat["region_name"].eqNullSafe(region_total["region_name"]), "inner"
-    ).select(
-        per_cat["region_name"],
+    # Each region's total over its categories, as a window over the small
+    # per-category table: no self-join needed.
+    region_total = F.sum("vehicles").over(Window.partitionBy("region_name"))
+    return per_cat.select(
+        "region_name",
         "category",
         "vehicles",
-        F.when(F.col("__region_total") != 0, F.col("vehicles") / F.col("__region_total"))
-        .cast("double")
-        .alias("share"),
+        F.when(region_total != 0, F.col("vehicles") / region_total).cast("double").alias("share"),
     )
 
 

@@ -7,13 +7,14 @@ parse is planned once per query and its columns are pruned to what a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import at_hour_minute, count_hour_time, seconds_between, valid_hour
 from starmart.functions.weather_text import parse_weather_line
 from starmart.operators.keys import with_dense_ids
-from starmart.schema import WEATHER_PLACEHOLDERS
+from starmart.operators.reshape import consecutive_runs
+from starmart.schema import RAIN_DESCRIPTIONS, WEATHER_PLACEHOLDERS
 
 PARSED_COLUMNS = (
     "log_offset",
@@ -162,9 +163,6 @@ def late_reports_per_day(log: DataFrame, late_after_seconds: int = 3600) -> Data
 
 def rain_spells(measurements: DataFrame) -> DataFrame:
     """Runs of consecutive rainy hours per authority from the staged measurements."""
-    from starmart.operators.reshape import consecutive_runs
-    from starmart.schema import RAIN_DESCRIPTIONS
-
     rainy = measurements.where(F.col("description").isin(*RAIN_DESCRIPTIONS)).select(
         "local_authority_ons_code", "time"
     )
@@ -174,3 +172,31 @@ def rain_spells(measurements: DataFrame) -> DataFrame:
         "end_time",
         F.col("rows").alias("hours"),
     )
+
+
+def weather_condition_frequency(measurements: DataFrame) -> DataFrame:
+    """Per description and year of the measurement: number of staged
+    measurements and their share of that year's measurements."""
+    per = measurements.groupBy("description", F.year("time").alias("year")).agg(
+        F.count(F.lit(1)).alias("measurements")
+    )
+    w = Window.partitionBy("year")
+    return per.withColumn(
+        "share", F.col("measurements") / F.sum("measurements").over(w)
+    )
+
+
+def weather_condition_by_region(measurements: DataFrame, authorities_dim: DataFrame) -> DataFrame:
+    """Share of each description among the staged measurements of each region.
+
+    A measurement counts once in every distinct region of its authority code,
+    or once in region NULL when the code has none."""
+    regions = authorities_dim.select(F.col("ons_code").alias("__code"), "region_name").distinct()
+    placed = measurements.join(
+        regions, measurements["local_authority_ons_code"] == regions["__code"], "left"
+    )
+    per = placed.groupBy("region_name", "description").agg(
+        F.count(F.lit(1)).alias("measurements")
+    )
+    w = Window.partitionBy("region_name")
+    return per.withColumn("share", F.col("measurements") / F.sum("measurements").over(w))
