@@ -60,6 +60,12 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.timestamp_diff("SECOND", _EPOCH, _col(ts))
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
+    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts))
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    """Whole seconds from ``start`` to ``end``, the exact difference truncated
+    toward zero (negative when ``end`` is earlier)."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -377,7 +377,7 @@ def resume_build_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     sources. Returns the facts per source."""
     wh, i = _prepared_warehouse(spark, folder, "resume")
     build.resume_fact_load(wh, i)
-    return build.facts_per_source(wh)
+    return build.facts_per_source(wh, i)
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:

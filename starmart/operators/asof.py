@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import epoch_seconds
+from starmart.functions.dates import epoch_micros
 
 _SIDE = "__side"  # 0 for right rows, 1 for left rows: rights first at equal times
 _T = "__t"
@@ -31,8 +31,16 @@ _L = "__left"
 _R = "__right"
 
 
-def _bucket(seconds: Column, tolerance: int) -> Column:
-    return F.floor(seconds / F.lit(tolerance)).cast("bigint")
+_MICROS = 1_000_000
+
+
+def _bucket(micros: Column, tolerance_micros: int) -> Column:
+    return F.floor(micros / F.lit(tolerance_micros)).cast("bigint")
+
+
+def _whole_seconds(gap_micros: Column) -> Column:
+    """A non-negative gap in microseconds as whole seconds (truncated)."""
+    return F.floor(gap_micros / F.lit(_MICROS)).cast("bigint")
 
 
 def nearest_within(
@@ -50,7 +58,9 @@ def nearest_within(
 
     A right row qualifies when its absolute time gap is below
     ``tolerance_seconds``. Of two equally near rows the earlier wins; right rows
-    at the same time are ordered by ``tie_breakers`` ascending. Every left row is
+    at the same time are ordered by ``tie_breakers`` ascending. Times are compared
+    to the microsecond; ``gap_column`` is the gap in whole seconds (truncated).
+    Every left row is
     kept, repeated rows each time; ``right_columns`` and ``gap_column`` are NULL
     when nothing qualifies or a key or time is NULL. Identical right rows count
     as one.
@@ -60,13 +70,13 @@ def nearest_within(
     """
     tie_breakers = list(tie_breakers or [])
     left_cols = list(left.columns)
-    tol = int(tolerance_seconds)
+    tol = int(tolerance_seconds) * _MICROS
 
     payload_cols = list(dict.fromkeys([right_time] + tie_breakers + list(right_columns)))
     keys_present = F.lit(True)
     for k in by:
         keys_present = keys_present & F.col(k).isNotNull()
-    r_secs = epoch_seconds(F.col(right_time))
+    r_secs = epoch_micros(F.col(right_time))
     r = (
         right.where(F.col(right_time).isNotNull() & keys_present)
         .select(*by, *payload_cols)
@@ -82,7 +92,7 @@ def nearest_within(
         )
     )
 
-    l_secs = epoch_seconds(F.col(left_time))
+    l_secs = epoch_micros(F.col(left_time))
     lft = left.select(
         *[F.col(k) for k in by],
         l_secs.alias(_T),
@@ -126,7 +136,7 @@ def nearest_within(
     out = scanned.select(
         *[F.col(f"{_L}.{c}").alias(c) for c in left_cols],
         chosen.alias("__chosen"),
-        chosen_gap.cast("bigint").alias(gap_column),
+        _whole_seconds(chosen_gap).alias(gap_column),
     )
     return out.select(
         *left_cols,
@@ -150,11 +160,12 @@ def band_join(
 
     ``how="left"`` keeps left rows without a partner once, with NULL right
     columns and gap. Column names must not clash, apart from ``by``, which are
-    taken from the left side. The gap is ``|right - left|`` in whole seconds.
+    taken from the left side. The gap is ``|right - left|`` in whole seconds
+    (truncated); the tolerance test uses the exact gap.
     """
-    tol = int(tolerance_seconds)
-    l_secs = epoch_seconds(F.col(left_time))
-    r_secs = epoch_seconds(F.col(right_time))
+    tol = int(tolerance_seconds) * _MICROS
+    l_secs = epoch_micros(F.col(left_time))
+    r_secs = epoch_micros(F.col(right_time))
     lb = left.withColumn(_BUCKET, _bucket(l_secs, tol)).withColumn(_T, l_secs)
     rkeys = {k: f"__r_{k}" for k in by}
     rb = (
@@ -174,5 +185,5 @@ def band_join(
     return joined.select(
         *[lb[c] for c in left.columns],
         *[rb[c] for c in right_out],
-        F.abs(rb["__rt"] - lb[_T]).cast("bigint").alias(gap_column),
+        _whole_seconds(F.abs(rb["__rt"] - lb[_T])).alias(gap_column),
     )

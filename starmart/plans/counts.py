@@ -170,7 +170,9 @@ def direction_balance_per_point(counts: DataFrame) -> DataFrame:
     rows = with_motor_total(
         counts.where(valid_hour("hour") & (F.col("direction_of_travel") != "C")).distinct()
     )
-    per_dir = rows.groupBy("count_point_id", "direction_of_travel").agg(
+    per_dir = rows.where(F.col("motor_total").isNotNull()).groupBy(
+        "count_point_id", "direction_of_travel"
+    ).agg(
         F.sum("motor_total").cast("bigint").alias("motor_vehicles")
     )
     w = Window.partitionBy("count_point_id")
