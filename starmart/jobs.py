@@ -384,3 +384,46 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the whole warehouse from the input folder; row counts per table."""
     root = new_run_folder(spark, "warehouse")
     return build.build_warehouse(spark, folder, root)
+
+
+# -- streams ----------------------------------------------------------------------------
+# Each stream job processes everything the input folder holds now, into a fresh
+# result folder, and returns the merged result.
+
+
+def stream_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import weather as sw
+
+    return sw.stream_weather_measurements(spark, folder, new_run_folder(spark, "stream_measurements"))
+
+
+def stream_daily_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import weather as sw
+
+    return sw.stream_daily_report_counts(spark, folder, new_run_folder(spark, "stream_daily"))
+
+
+def stream_dedup_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import weather as sw
+
+    return sw.stream_dedup_resent_lines(spark, folder, new_run_folder(spark, "stream_dedup"))
+
+
+def stream_late_report_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import weather as sw
+
+    return sw.stream_late_report_monitor(spark, folder, new_run_folder(spark, "stream_monitor"))
+
+
+def stream_daily_totals_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import counts as sc
+
+    return sc.stream_daily_totals_by_authority(
+        spark, folder, new_run_folder(spark, "stream_totals")
+    )
+
+
+def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    from starmart.streaming import counts as sc
+
+    return sc.stream_facts_with_weather(spark, folder, new_run_folder(spark, "stream_facts"))
