@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: str | Column) -> Column:
@@ -57,12 +60,12 @@ def at_hour_minute(date: str | Column, hour: str | Column, minute: str | Column)
 
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
-    return F.timestamp_diff("SECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
 
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
