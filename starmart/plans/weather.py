@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import at_hour_minute, count_hour_time, seconds_between, valid_hour
-from starmart.functions.weather_text import parse_weather_line
+from starmart.functions.weather_text import with_line_parts
 from starmart.operators.keys import with_dense_ids
 from starmart.operators.reshape import consecutive_runs
 from starmart.schema import RAIN_DESCRIPTIONS, WEATHER_PLACEHOLDERS
@@ -28,18 +28,8 @@ PARSED_COLUMNS = (
 
 
 def _with_parts(log: DataFrame) -> DataFrame:
-    p = parse_weather_line("value")
-    return log.select(
-        "log_offset",
-        "received_at",
-        "value",
-        p["well_formed"].alias("well_formed"),
-        p["local_authority_ons_code"].alias("local_authority_ons_code"),
-        p["report_date"].alias("report_date"),
-        p["hour"].alias("hour"),
-        p["minute"].alias("minute"),
-        p["conditions"].alias("conditions"),
-    )
+    parts = with_line_parts(log.select("log_offset", "received_at", "value"))
+    return parts.drop("date_text", "time_text")
 
 
 def parse_weather_log(log: DataFrame) -> DataFrame:

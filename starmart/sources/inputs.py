@@ -51,7 +51,7 @@ class Inputs:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(table_path(self.folder, name))
+        return spread(reader.parquet(table_path(self.folder, name)))
 
     @property
     def traffic_counts(self) -> DataFrame:
@@ -74,6 +74,22 @@ class Inputs:
         return self.table("events")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least half the cluster's cores.
+
+    A table delivered as a few large unsplittable files (one Parquet row group
+    each, say) scans in as many tasks as it has files, which leaves most cores
+    idle while the rows are parsed. Such a scan is spread round-robin over the
+    default parallelism; a table that already arrives in enough splits is left
+    as it is, so large inputs pay no extra shuffle. Only the file listing is
+    consulted, no data is read.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 # Column layout of a regional count file: 28 typed fields addressed by position,
 # the eleven counts at positions 17-27. The names of positions 0-16 are the ones
 # the warehouse uses; files may carry other header names.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import at_hour_minute, epoch_micros, valid_hour
-from starmart.functions.weather_text import parse_weather_line
+from starmart.functions.weather_text import with_line_parts
 from starmart.operators.ordered import max_before
 from starmart.plans.weather import (
     measurement_candidates,
@@ -257,14 +257,14 @@ MONITOR_PARTIALS = T.StructType(
 def arrival_counts(lines: DataFrame, late_after_micros: int = HOUR_MICROS) -> DataFrame:
     """Per hour of arrival: lines, timed report lines, and those that arrived
     more than ``late_after_micros`` after their report time. One pass over the
-    lines: the parse is a projection, so no join is needed."""
-    p = parse_weather_line("value")
-    timed = p["well_formed"] & p["report_date"].isNotNull() & valid_hour(p["hour"])
-    report_time = at_hour_minute(p["report_date"], p["hour"], p["minute"])
+    lines: the parse adds columns, so no join is needed."""
+    p = with_line_parts(lines.select("received_at", "value"))
+    timed = F.col("well_formed") & F.col("report_date").isNotNull() & valid_hour("hour")
+    report_time = at_hour_minute("report_date", "hour", "minute")
     late = timed & (
         epoch_micros("received_at") - epoch_micros(report_time) > F.lit(late_after_micros)
     )
-    return lines.groupBy(
+    return p.groupBy(
         F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("lines"),
