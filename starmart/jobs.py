@@ -427,3 +427,41 @@ def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     from starmart.streaming import counts as sc
 
     return sc.stream_facts_with_weather(spark, folder, new_run_folder(spark, "stream_facts"))
+
+
+# -- models -------------------------------------------------------------------------------
+
+
+def weather_impact_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Effect of each weather description per vehicle category, holding hour,
+    weekday and road category fixed."""
+    from starmart.plans import modelling
+
+    return modelling.weather_impact(_rows(spark, folder, weather_too=True))
+
+
+def impute_missing_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count rows with NULL vehicle counts filled from the same point's other
+    hours, directions and vehicle types."""
+    from starmart.plans import modelling
+
+    return modelling.impute_counts(_inputs(spark, folder).traffic_counts)
+
+
+def cluster_points_by_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count points grouped into typical daily traffic shapes (k-means over their
+    normalised profiles of hours 7-18)."""
+    from starmart.plans import modelling
+
+    profiles = modelling.hourly_profiles(_inputs(spark, folder).traffic_counts)
+    return modelling.cluster_profiles(profiles)[0]
+
+
+def forecast_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's hourly motor-vehicle flow per count point, weekday and hour,
+    from a model of past flows by point, hour, weekday and weather."""
+    from starmart.plans import modelling
+
+    i = _inputs(spark, folder)
+    flows = modelling.point_hour_flows(i.traffic_counts, i.weather_log)
+    return modelling.next_year_forecast(modelling.fit_forecast(flows))
