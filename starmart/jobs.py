@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import build, counts, quality, reports, weather
 from starmart.plans import approx as approx_plans
+from starmart.plans import modelling
 from starmart.plans import events as event_plans
 from starmart.plans.dimensions import authorities_without_region as _authorities_without_region
 from starmart.plans.dimensions import authority_dimension
@@ -24,6 +25,8 @@ from starmart.schema import WEATHER_TOLERANCE_SECONDS
 from starmart.session import new_run_folder
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming import counts as sc
+from starmart.streaming import weather as sw
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -392,40 +395,29 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import weather as sw
-
-    return sw.stream_weather_measurements(spark, folder, new_run_folder(spark, "stream_measurements"))
+    out = new_run_folder(spark, "stream_measurements")
+    return sw.stream_weather_measurements(spark, folder, out)
 
 
 def stream_daily_report_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import weather as sw
-
     return sw.stream_daily_report_counts(spark, folder, new_run_folder(spark, "stream_daily"))
 
 
 def stream_dedup_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import weather as sw
-
     return sw.stream_dedup_resent_lines(spark, folder, new_run_folder(spark, "stream_dedup"))
 
 
 def stream_late_report_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import weather as sw
-
     return sw.stream_late_report_monitor(spark, folder, new_run_folder(spark, "stream_monitor"))
 
 
 def stream_daily_totals_by_authority(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import counts as sc
-
     return sc.stream_daily_totals_by_authority(
         spark, folder, new_run_folder(spark, "stream_totals")
     )
 
 
 def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
-    from starmart.streaming import counts as sc
-
     return sc.stream_facts_with_weather(spark, folder, new_run_folder(spark, "stream_facts"))
 
 
@@ -435,24 +427,18 @@ def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
 def weather_impact_model(spark: SparkSession, folder: str) -> DataFrame:
     """Effect of each weather description per vehicle category, holding hour,
     weekday and road category fixed."""
-    from starmart.plans import modelling
-
     return modelling.weather_impact(_rows(spark, folder, weather_too=True))
 
 
 def impute_missing_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count rows with NULL vehicle counts filled from the same point's other
     hours, directions and vehicle types."""
-    from starmart.plans import modelling
-
     return modelling.impute_counts(_inputs(spark, folder).traffic_counts)
 
 
 def cluster_points_by_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count points grouped into typical daily traffic shapes (k-means over their
     normalised profiles of hours 7-18)."""
-    from starmart.plans import modelling
-
     profiles = modelling.hourly_profiles(_inputs(spark, folder).traffic_counts)
     return modelling.cluster_profiles(profiles)[0]
 
@@ -460,8 +446,14 @@ def cluster_points_by_hourly_profile(spark: SparkSession, folder: str) -> DataFr
 def forecast_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's hourly motor-vehicle flow per count point, weekday and hour,
     from a model of past flows by point, hour, weekday and weather."""
-    from starmart.plans import modelling
-
     i = _inputs(spark, folder)
     flows = modelling.point_hour_flows(i.traffic_counts, i.weather_log)
     return modelling.next_year_forecast(modelling.fit_forecast(flows))
+
+
+def warehouse_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then check every foreign key of the fact table
+    against its dimension."""
+    root = new_run_folder(spark, "integrity")
+    build.build_warehouse(spark, folder, root)
+    return build.key_integrity(Warehouse(spark, root))

@@ -32,3 +32,36 @@ SELECT s.source, count(f.vehicle_id) AS fact_rows
 FROM sources s LEFT JOIN facts f USING (source)
 GROUP BY s.source
 """
+
+WAREHOUSE_KEY_INTEGRITY_SQL = (
+    ALL_CTES
+    + ","
+    + AUTHORITY_CTES
+    + """
+SELECT 'vehicle_id' AS key, 'vehicles' AS dimension, count(*) AS facts,
+  count(*) FILTER (WHERE vehicle_id IS NULL) AS null_keys,
+  count(*) FILTER (WHERE vehicle_id IS NOT NULL
+                   AND vehicle_id NOT IN (SELECT vehicle_id FROM vehicles)) AS missing
+FROM facts
+UNION ALL
+SELECT 'time_id', 'time', count(*), count(*) FILTER (WHERE time_id IS NULL),
+  count(*) FILTER (WHERE time_id IS NOT NULL AND time_id NOT IN (SELECT time_id FROM time_dim))
+FROM facts
+UNION ALL
+SELECT 'weather_id', 'weather', count(*), count(*) FILTER (WHERE weather_id IS NULL),
+  count(*) FILTER (WHERE weather_id IS NOT NULL
+                   AND weather_id NOT IN (SELECT weather_id FROM weather_dim))
+FROM facts
+UNION ALL
+SELECT 'road_id', 'roads', count(*), count(*) FILTER (WHERE road_id IS NULL),
+  count(*) FILTER (WHERE road_id IS NOT NULL AND road_id NOT IN (SELECT road_id FROM road_dim))
+FROM facts
+UNION ALL
+SELECT 'authority_ons_code', 'authorities', count(*),
+  count(*) FILTER (WHERE local_authority_ons_code IS NULL),
+  count(*) FILTER (WHERE local_authority_ons_code IS NOT NULL
+                   AND local_authority_ons_code NOT IN
+                       (SELECT ons_code FROM authority_dim WHERE ons_code IS NOT NULL))
+FROM facts
+"""
+)

@@ -33,9 +33,6 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests set their own checkpoint folder only when the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starmart-test-ckpt-"))
     yield session
 
 

@@ -173,6 +173,10 @@ CASES = {
         jobs.resume_build_after_stop,
         build_sql.RESUME_BUILD_AFTER_STOP_SQL,
     ),
+    "warehouse_key_integrity": (
+        jobs.warehouse_key_integrity,
+        build_sql.WAREHOUSE_KEY_INTEGRITY_SQL,
+    ),
     "stream_weather_measurements": (
         jobs.stream_weather_measurements,
         stream_weather_sql.STREAM_WEATHER_MEASUREMENTS_SQL,
