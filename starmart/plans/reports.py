@@ -9,8 +9,8 @@ group on the wide rows and only unpivots the small aggregate. The result equals
 aggregating the facts row by row, with eleven times less data hashed and no
 eleven-fold rows shuffled.
 
-The same functions run over a written warehouse: :func:`warehouse_rows` joins
-the fact table back into the same per-type shape.
+Over a written warehouse the notebook reports run as SQL on its tables (see
+:mod:`starmart.plans.warehouse_reports`), with the same results.
 """
 
 from __future__ import annotations

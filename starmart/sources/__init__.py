@@ -1,6 +1,6 @@
 """Reading the inputs and the warehouse tables."""
 
-from starmart.sources.inputs import Inputs, read_count_csv, read_weather_text
+from starmart.sources.inputs import DeliveryInputs, Inputs, read_count_csv, read_weather_text
 from starmart.sources.warehouse import Warehouse
 
-__all__ = ["Inputs", "Warehouse", "read_count_csv", "read_weather_text"]
+__all__ = ["DeliveryInputs", "Inputs", "Warehouse", "read_count_csv", "read_weather_text"]

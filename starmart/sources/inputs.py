@@ -112,16 +112,69 @@ def read_count_csv(
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
-    file_source = F.regexp_extract(F.input_file_name(), r"mainData([^/]+)\.csv$", 1)
+    # The source is in the name of the file, or of the folder of part files.
+    file_source = F.regexp_extract(F.input_file_name(), r"mainData([^/]+?)\.csv(?:/[^/]*)?$", 1)
     return df.withColumn("source", file_source).select(
         *[f.name for f in TRAFFIC_COUNTS_SCHEMA.fields]
     )
 
 
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain-text weather log, one row per line in column ``value``."""
-    return spark.read.text(path)
+    """Read a plain-text weather log into the ``weather_log`` layout.
 
+    Each line becomes one row in ``value``. ``log_offset`` numbers the lines
+    uniquely, growing with their position in the file, and ``received_at`` is
+    NULL: a plain log does not record arrival times.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("log_offset"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        "value",
+    )
+
+
+def _read_regional_csv(
+    spark: SparkSession, folder: str, prefix: str, schema: T.StructType, sources: tuple[str, ...]
+) -> DataFrame:
+    """Read ``<prefix><Source>.csv`` for every source in one scan, with a header,
+    the declared columns and each row tagged with its source."""
+    file_schema = T.StructType([f for f in schema.fields if f.name != "source"])
+    paths = [os.path.join(folder, f"{prefix}{s}.csv") for s in sources]
+    df = spark.read.schema(file_schema).option("header", True).csv(paths)
+    file_source = F.regexp_extract(
+        F.input_file_name(), prefix + r"([^/]+?)\.csv(?:/[^/]*)?$", 1
+    )
+    return df.withColumn("source", file_source).select(*[f.name for f in schema.fields])
+
+
+@dataclass(frozen=True)
+class DeliveryInputs:
+    """The inputs as the regional files are delivered: ``mainData<Source>.csv``,
+    ``authorities<Source>.csv``, ``regions<Source>.csv`` and ``weather.txt`` in
+    one folder. Offers the same tables as :class:`Inputs`, so every build step
+    accepts either."""
+
+    spark: SparkSession
+    folder: str
+    sources: tuple[str, ...] = SOURCES
 
-def count_columns() -> tuple[str, ...]:
-    return COUNT_COLUMNS
+    @property
+    def traffic_counts(self) -> DataFrame:
+        return read_count_csv(self.spark, self.folder, self.sources)
+
+    @property
+    def weather_log(self) -> DataFrame:
+        return read_weather_text(self.spark, os.path.join(self.folder, "weather.txt"))
+
+    @property
+    def local_authorities(self) -> DataFrame:
+        return _read_regional_csv(
+            self.spark, self.folder, "authorities", LOCAL_AUTHORITIES_SCHEMA, self.sources
+        )
+
+    @property
+    def ons_regions(self) -> DataFrame:
+        return _read_regional_csv(
+            self.spark, self.folder, "regions", ONS_REGIONS_SCHEMA, self.sources
+        )
