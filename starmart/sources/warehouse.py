@@ -102,3 +102,28 @@ class Warehouse:
             if self.exists(name):
                 df = self.facts() if name == "facts" else self.read(name)
                 df.createOrReplaceTempView(prefix + name)
+
+    def publish(self, database: str) -> list[str]:
+        """Register every existing table as an external ORC table
+        ``<database>.<name>`` in the session catalog, pointing at its folder, so
+        it can be queried by name (``spark.table``, SQL). Existing entries of the
+        same name are replaced; the data stays where it is. Returns the names."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        names = []
+        for name in list(WAREHOUSE_SCHEMAS) + ["weather_measurements"]:
+            if not self.exists(name):
+                continue
+            table = f"`{database}`.`{name}`"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _SCHEMAS[name].fields)
+            partitioned = ""
+            if name == "facts":
+                ddl += f", `{FACTS_PARTITION}` string"
+                partitioned = f" PARTITIONED BY (`{FACTS_PARTITION}`)"
+            self.spark.sql(
+                f"CREATE TABLE {table} ({ddl}) USING orc{partitioned} LOCATION '{self.path(name)}'"
+            )
+            if partitioned:
+                self.spark.sql(f"MSCK REPAIR TABLE {table}")
+            names.append(f"{database}.{name}")
+        return names

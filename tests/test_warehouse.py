@@ -142,3 +142,14 @@ def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
         full.write(t, wh.read(t))
     build.load_traffic_facts(full, inputs, drop_staging=False)
     assert resumed == sorted(map(tuple, full.facts().collect()), key=str)
+
+
+def test_publish_to_catalog(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    root = f"{scratch}/wh"
+    build.build_warehouse(spark, folder, root)
+    wh = Warehouse(spark, root)
+    names = wh.publish("starmart_test")
+    assert "starmart_test.facts" in names
+    assert spark.table("starmart_test.facts").count() == wh.facts().count()
+    assert spark.table("starmart_test.roads").count() == wh.read("roads").count()
