@@ -51,7 +51,8 @@ class Inputs:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return spread(reader.parquet(table_path(self.folder, name)))
+        path = table_path(self.folder, name)
+        return spread(reader.parquet(path), _input_bytes(self.spark, path))
 
     @property
     def traffic_counts(self) -> DataFrame:
@@ -74,19 +75,33 @@ class Inputs:
         return self.table("events")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least half the cluster's cores.
+# Compressed input bytes per task when a table arrives in too few splits. The
+# weather log costs a regular expression per line, so tasks are kept small.
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def spread(df: DataFrame, input_bytes: int, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """``df`` split into enough tasks for its size.
 
     A table delivered as a few large unsplittable files (one Parquet row group
     each, say) scans in as many tasks as it has files, which leaves most cores
-    idle while the rows are parsed. Such a scan is spread round-robin over the
-    default parallelism; a table that already arrives in enough splits is left
-    as it is, so large inputs pay no extra shuffle. Only the file listing is
+    idle while its rows are parsed. Such a scan is spread round-robin over
+    ``input_bytes / bytes_per_task`` tasks, at most the default parallelism. A
+    table that already arrives in enough splits, and a small one, are left as
+    they are, so large inputs pay no extra shuffle. Only the file listing is
     consulted, no data is read.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
-        return df.repartition(parallelism)
+    wanted = min(parallelism, -(-int(input_bytes) // int(bytes_per_task)))
+    if df.rdd.getNumPartitions() * 2 <= wanted:
+        return df.repartition(wanted)
     return df
 
 
