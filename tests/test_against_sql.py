@@ -193,6 +193,10 @@ CASES = {
         jobs.stream_daily_report_counts,
         stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL,
     ),
+    "stream_facts_with_weather": (
+        jobs.stream_facts_with_weather,
+        stream_counts_sql.STREAM_FACTS_WITH_WEATHER_SQL,
+    ),
     "stream_daily_totals_by_authority": (
         jobs.stream_daily_totals_by_authority,
         stream_counts_sql.STREAM_DAILY_TOTALS_BY_AUTHORITY_SQL,
