@@ -73,52 +73,71 @@ def busiest_road_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_road_per_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """Per authority code, the road name(s) with the highest mean count per fact over all
+    years, ties kept."""
     return reports.busiest_road_per_authority(_rows(spark, folder))
 
 
 def peak_hour_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekday, the hour(s) with the highest mean car count per fact, ties kept."""
     return reports.peak_hour_by_weekday(_rows(spark, folder))
 
 
 def monthly_traffic_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean count per fact and number of facts by year, month and vehicle category."""
     return reports.monthly_traffic_trend(_rows(spark, folder))
 
 
 def quarterly_profile_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-tab of mean count per fact: vehicle categories by quarter (q1-q4)."""
     return reports.quarterly_profile_by_category(_rows(spark, folder))
 
 
 def rain_vs_fine_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle category, mean count per fact in rain and in fine weather, and their
+    ratio."""
     return reports.rain_vs_fine_by_category(_rows(spark, folder, weather_too=True))
 
 
 def weekday_weekend_ratio_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle category, mean count per fact on weekdays and at weekends, and their
+    ratio."""
     return reports.weekday_weekend_ratio_by_category(_rows(spark, folder))
 
 
 def weather_effect_on_cycling(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean pedal-cycle count per weather description, relative to fine weather without
+    high winds."""
     return reports.weather_effect_on_cycling(_rows(spark, folder, weather_too=True))
 
 
 def weather_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and year, the share of facts that received a weather report."""
     return reports.weather_match_rate(_rows(spark, folder, weather_too=True))
 
 
 def top_roads_by_hgv_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the ten road names with the most heavy goods vehicles (ties at the cut
+    kept)."""
     return reports.top_roads_by_hgv_per_year(_rows(spark, folder))
 
 
 def traffic_by_region_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total counted vehicles and facts per region and year, regions taken from the
+    authority dimension."""
     return reports.traffic_by_region_and_year(
         _rows(spark, folder), _authorities(spark, folder)
     )
 
 
 def vehicle_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the vehicles of each category and their share of the region's traffic."""
     return reports.vehicle_mix_by_region(_rows(spark, folder), _authorities(spark, folder))
 
 
 def mean_by_road_and_vehicle_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-tab of mean count per unpivoted count row: road categories by vehicle
+    category."""
     return reports.mean_by_road_and_vehicle_category(_inputs(spark, folder).traffic_counts)
 
 
@@ -126,50 +145,65 @@ def mean_by_road_and_vehicle_category(spark: SparkSession, folder: str) -> DataF
 
 
 def read_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The count rows typed as declared, with count_date read as a date; no row dropped."""
     return counts.typed_count_rows(_inputs(spark, folder).traffic_counts)
 
 
 def unpivot_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Eleven rows per count row: vehicle type and count, NULLs and zeros kept."""
     return counts.unpivot_vehicle_counts(_inputs(spark, folder).traffic_counts)
 
 
 def hourly_profile_by_road_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean car count per road category and hour of day (identical repeated rows once)."""
     return counts.hourly_profile_by_road_category(_inputs(spark, folder).traffic_counts)
 
 
 def mean_hourly_flow_per_point_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean motor vehicles per counted hour for each count point and year, both directions
+    together."""
     return counts.mean_hourly_flow_per_point_year(_inputs(spark, folder).traffic_counts)
 
 
 def traffic_index_by_road_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean motor traffic per row by road category and year, indexed to 2000 = 100."""
     return counts.traffic_index_by_road_category(_inputs(spark, folder).traffic_counts)
 
 
 def year_over_year_change_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean motor traffic per row per authority and year, with the change from its previous
+    counted year."""
     return counts.year_over_year_change_by_authority(_inputs(spark, folder).traffic_counts)
 
 
 def authority_rank_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Authorities ranked by total counted motor vehicles within each year."""
     return counts.authority_rank_per_year(_inputs(spark, folder).traffic_counts)
 
 
 def direction_balance_per_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Motor traffic per direction of each two-way count point and each direction's share."""
     return counts.direction_balance_per_point(_inputs(spark, folder).traffic_counts)
 
 
 def peak_hour_per_count_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Per count point, the hour(s) of day with the highest mean motor traffic, ties kept."""
     return counts.peak_hour_per_count_point(_inputs(spark, folder).traffic_counts)
 
 
 def count_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Count days (point, direction, date) missing some of the standard hours 7-18."""
     return counts.count_day_completeness(_inputs(spark, folder).traffic_counts)
 
 
 def count_point_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per count point: its usual road, authority and source and the span of its
+    count dates."""
     return counts.count_point_registry(_inputs(spark, folder).traffic_counts)
 
 
 def vehicle_km_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted vehicle kilometres (motor vehicles times link length) per region and year."""
     return counts.vehicle_km_by_region_year(
         _inputs(spark, folder).traffic_counts, _authorities(spark, folder)
     )
@@ -188,14 +222,17 @@ def dedupe_count_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Count rows delivered more than once, with their number of copies."""
     return quality.repeated_count_rows(_inputs(spark, folder).traffic_counts)
 
 
 def road_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Road name and category pairs recorded with more than one road type."""
     return quality.road_type_conflicts(_inputs(spark, folder).traffic_counts)
 
 
 def year_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count rows whose year column disagrees with the year of their count date."""
     return quality.year_date_conflicts(_inputs(spark, folder).traffic_counts)
 
 
@@ -211,6 +248,8 @@ def validate_count_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_authority_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Authority codes used by the counts or the weather log that the authority dimension
+    does not know."""
     i = _inputs(spark, folder)
     return quality.orphan_authority_codes(
         i.traffic_counts, i.weather_log, _authorities(spark, folder)
@@ -218,6 +257,8 @@ def orphan_authority_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def authorities_without_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Authority rows the authority dimension drops, each with whether another source lists
+    its region code."""
     i = _inputs(spark, folder)
     return _authorities_without_region(i.local_authorities, i.ons_regions)
 
@@ -226,6 +267,8 @@ def authorities_without_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_weather_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed weather log line split into authority, date, hour, minute and
+    conditions."""
     return weather.parse_weather_log(_inputs(spark, folder).weather_log)
 
 
@@ -239,24 +282,30 @@ def quarantine_weather_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_weather_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Authority hours whose reports disagree on the conditions, with the report the
+    staging kept."""
     return weather.conflicting_reports(_inputs(spark, folder).weather_log)
 
 
 def late_weather_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day: parsed lines, lines more than an hour late and the longest delay."""
     return weather.late_reports_per_day(_inputs(spark, folder).weather_log)
 
 
 def rain_episodes_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of consecutive rainy hours per authority from the hourly measurements."""
     return weather.rain_spells(weather.chosen_descriptions(_inputs(spark, folder).weather_log))
 
 
 def weather_condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and yearly share of hourly measurements per weather description and year."""
     return weather.weather_condition_frequency(
         weather.chosen_descriptions(_inputs(spark, folder).weather_log)
     )
 
 
 def weather_condition_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each weather description among the hourly measurements of each region."""
     return weather.weather_condition_by_region(
         weather.chosen_descriptions(_inputs(spark, folder).weather_log),
         _authorities(spark, folder),
@@ -267,6 +316,8 @@ def weather_condition_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_weather_per_count_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each authority and count hour with the nearest hourly measurement less than five
+    hours away."""
     i = _inputs(spark, folder)
     return nearest_weather(
         count_hours(i.traffic_counts), weather.weather_measurements(i.weather_log)
@@ -274,6 +325,7 @@ def nearest_weather_per_count_hour(spark: SparkSession, folder: str) -> DataFram
 
 
 def weather_candidates_within_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hourly measurement less than five hours from each authority and count hour."""
     i = _inputs(spark, folder)
     return event_plans.weather_candidates(
         count_hours(i.traffic_counts),
@@ -283,10 +335,13 @@ def weather_candidates_within_band(spark: SparkSession, folder: str) -> DataFram
 
 
 def nearest_view_for_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase event with the nearest view of the same user less than five hours
+    away."""
     return event_plans.nearest_view_for_purchase(_inputs(spark, folder).events)
 
 
 def views_within_band_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every view of the same user less than five hours from each purchase."""
     return event_plans.views_within_band_of_purchase(_inputs(spark, folder).events)
 
 
@@ -294,20 +349,25 @@ def views_within_band_of_purchase(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_distinct_points_per_region_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct count points per region and year (HyperLogLog sketches)."""
     return approx_plans.distinct_points_per_region_year(
         _inputs(spark, folder).traffic_counts, _authorities(spark, folder)
     )
 
 
 def approx_car_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of hourly car counts per road category."""
     return approx_plans.car_count_quantiles(_inputs(spark, folder).traffic_counts)
 
 
 def approx_weather_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 99th percentile of weather report delays per year."""
     return approx_plans.weather_delay_quantiles(_inputs(spark, folder).weather_log)
 
 
 def approx_heavy_hitter_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """Road names carrying at least one per cent of all counted motor vehicles, with their
+    shares."""
     return approx_plans.heavy_hitter_roads(_inputs(spark, folder).traffic_counts)
 
 
@@ -315,30 +375,36 @@ def approx_heavy_hitter_roads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_authority_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the authority dimension into a fresh warehouse and return it."""
     wh = _warehouse(spark, "authorities")
     build.load_authority_dimension(wh, _inputs(spark, folder))
     return wh.read("authorities")
 
 
 def load_road_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the road dimension into a fresh warehouse and return it."""
     wh = _warehouse(spark, "roads")
     build.load_road_dimension(wh, _inputs(spark, folder))
     return wh.read("roads")
 
 
 def load_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the time dimension into a fresh warehouse and return it."""
     wh = _warehouse(spark, "time")
     build.load_time_dimension(wh, _inputs(spark, folder))
     return wh.read("time")
 
 
 def load_weather_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the weather dimension into a fresh warehouse and return it."""
     wh = _warehouse(spark, "weather")
     build.load_weather_dimension(wh, _inputs(spark, folder))
     return wh.read("weather")
 
 
 def stage_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the weather dimension and the hourly measurements staged for the fact load;
+    return the staging."""
     wh = _warehouse(spark, "staging")
     i = _inputs(spark, folder)
     build.load_weather_dimension(wh, i)
@@ -361,6 +427,7 @@ def _prepared_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[W
 
 
 def load_traffic_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every dimension and the staging, then load the fact table; return the facts."""
     wh, i = _prepared_warehouse(spark, folder, "facts")
     build.load_traffic_facts(wh, i)
     return wh.facts()
@@ -395,29 +462,38 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly measurements kept current while the weather log streams in."""
     out = new_run_folder(spark, "stream_measurements")
     return sw.stream_weather_measurements(spark, folder, out)
 
 
 def stream_daily_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports per authority and day from the log stream, dropping lines more than a day
+    behind."""
     return sw.stream_daily_report_counts(spark, folder, new_run_folder(spark, "stream_daily"))
 
 
 def stream_dedup_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct log line text once, with its first line and number of copies, from the
+    stream."""
     return sw.stream_dedup_resent_lines(spark, folder, new_run_folder(spark, "stream_dedup"))
 
 
 def stream_late_report_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arrival, lines received, timed reports and reports more than an hour
+    late."""
     return sw.stream_late_report_monitor(spark, folder, new_run_folder(spark, "stream_monitor"))
 
 
 def stream_daily_totals_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """Running daily motor-vehicle totals per authority as count rows stream in."""
     return sc.stream_daily_totals_by_authority(
         spark, folder, new_run_folder(spark, "stream_totals")
     )
 
 
 def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Count rows enriched with the nearest weather report while both inputs stream in."""
     return sc.stream_facts_with_weather(spark, folder, new_run_folder(spark, "stream_facts"))
 
 

@@ -181,13 +181,7 @@ def kept_reports(timed: DataFrame, earlier_max: int | None, allowed_micros: int)
     earlier batches (epoch microseconds, or None).
     """
     t = timed.withColumn("__rt", epoch_micros("report_time"))
-    t = max_before(
-        t,
-        F.date_trunc("hour", F.col("received_at")),
-        [F.col("received_at"), F.col("log_offset")],
-        "__rt",
-        "__before",
-    )
+    t = max_before(t, [F.col("received_at"), F.col("log_offset")], "__rt", "__before")
     high = F.col("__before")
     if earlier_max is not None:
         high = F.greatest(high, F.lit(int(earlier_max)))

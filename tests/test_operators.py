@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starmart.operators.ranking import first_per_group, rank_within, top_per_group
 from starmart.operators.reshape import consecutive_runs, pivot_mean, unpivot_columns
 
@@ -60,3 +62,18 @@ def test_consecutive_runs(spark):
         for r in consecutive_runs(df, ["k"], "t", 3600).collect()
     )
     assert runs == [("k", 0, 3), ("k", 5, 1), ("k", 7, 2), ("m", 0, 1)]
+
+
+def test_max_before_equals_running_max_with_a_hot_stretch(spark):
+    from starmart.operators.ordered import max_before
+
+    # Made-up rows: half of them share one timestamp (a hot stretch of the order).
+    rows = [(i, dt.datetime(2011, 1, 1, 0, 0) if i % 2 else dt.datetime(2011, 1, 1, i % 7), (i * 37) % 101)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, t timestamp_ntz, v long").repartition(5)
+    got = {r["id"]: r["before"] for r in max_before(df, [F.col("t"), F.col("id")], "v", "before").collect()}
+    expected, best = {}, None
+    for i, t, v in sorted(rows, key=lambda r: (r[1], r[0])):
+        expected[i] = best
+        best = v if best is None else max(best, v)
+    assert got == expected
