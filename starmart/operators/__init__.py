@@ -1,6 +1,6 @@
 """General DataFrame operators used by the warehouse jobs."""
 
-from starmart.operators.asof import band_join, nearest_within
+from starmart.operators.asof import band_join, nearest_within, nearest_within_bucketed
 from starmart.operators.keys import with_dense_ids
 from starmart.operators.ranking import first_per_group, rank_within, top_per_group
 from starmart.operators.reshape import consecutive_runs, mean_of, pivot_mean, unpivot_columns
@@ -11,6 +11,7 @@ __all__ = [
     "first_per_group",
     "mean_of",
     "nearest_within",
+    "nearest_within_bucketed",
     "pivot_mean",
     "rank_within",
     "top_per_group",

@@ -5,7 +5,9 @@ Plan of the load, in the order Spark runs it:
 1. Count rows with an authority code, a real date and an hour 0-23 are the
    fact sources. Their distinct (authority, hour) pairs - far fewer than the rows
    - get the nearest staged weather report of the same authority less than five
-   hours away, with :func:`~starmart.operators.asof.nearest_within`.
+   hours away, with :func:`~starmart.operators.asof.nearest_within_bucketed`:
+   both sides hold one row per authority and hour, so a five-hour bucket of one
+   authority holds at most five count hours and fifteen report copies.
 2. The rows are joined to that lookup on (authority, hour), to the roads on
    (name, category) and to the time rows on (date, hour). The dimensions are
    small distinct sets; adaptive execution broadcasts them when their measured
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import count_hour_time
-from starmart.operators.asof import nearest_within
+from starmart.operators.asof import nearest_within_bucketed
 from starmart.plans.dimensions import dated_rows
 from starmart.schema import COUNT_COLUMNS, VEHICLES, WEATHER_TOLERANCE_SECONDS
 
@@ -55,7 +57,7 @@ def nearest_weather(
     measurement (NULL when none qualifies).
     """
     right = measurements.select(CODE, F.col("time").alias("weather_time"), *columns)
-    out = nearest_within(
+    out = nearest_within_bucketed(
         pairs,
         right,
         by=[CODE],

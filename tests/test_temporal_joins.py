@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from starmart.operators.asof import band_join, nearest_within
+from starmart.operators.asof import band_join, nearest_within, nearest_within_bucketed
 
 BASE = dt.datetime(2020, 3, 29, 0, 0)
 TOL = 5 * 3600
@@ -79,12 +80,13 @@ def brute_band(left, right):
 rows = st.lists(st.tuples(keys, offsets), max_size=12)
 
 
+@pytest.mark.parametrize("nearest", [nearest_within, nearest_within_bucketed])
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(left=rows, right=rows)
-def test_nearest_within_equals_brute_force(spark, left, right):
+def test_nearest_within_equals_brute_force(spark, nearest, left, right):
     lrows = [(i, k, _ts(o)) for i, (k, o) in enumerate(left)]
     rrows = [(100 + i, k, _ts(o)) for i, (k, o) in enumerate(right)]
-    got = nearest_within(
+    got = nearest(
         spark.createDataFrame(lrows, LEFT).repartition(3),
         spark.createDataFrame(rrows, RIGHT).repartition(2),
         by=["k"],
@@ -136,3 +138,31 @@ def test_nearest_edges(spark):
         for r in nearest_within(left, right, ["k"], "lt", "rt", TOL, ["rid"]).collect()
     }
     assert got == {1: (10, 7200), 2: (None, None)}
+
+
+def test_nearest_hot_key_spans_ranges(spark):
+    """One key holding most rows, at many distinct times, is cut into several
+    ranges; neighbours across range edges are still found. Left rows repeat."""
+    keep = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        left_rows, right_rows = [], []
+        for i in range(600):
+            k = "hot" if i % 10 else "cold"
+            left_rows.append((i, k, BASE + dt.timedelta(seconds=997 * i)))
+            if i % 7 == 0:
+                left_rows.append((10_000 + i, k, BASE + dt.timedelta(seconds=997 * i)))
+            if i % 40 == 3:
+                right_rows.append((100_000 + i, k, BASE + dt.timedelta(seconds=997 * i + 11)))
+        # Two reports at one time: the smaller id wins.
+        right_rows.append((99, "hot", BASE + dt.timedelta(seconds=997 * 43 + 11)))
+        left = spark.createDataFrame(left_rows, LEFT).repartition(5)
+        right = spark.createDataFrame(right_rows, RIGHT).repartition(3)
+        got = nearest_within(
+            left, right, ["k"], "lt", "rt", TOL, ["rid"], tie_breakers=["rid"]
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", keep)
+    assert sorted(((r["lid"], r["rid"], r["gap_seconds"]) for r in got), key=str) == brute_nearest(
+        left_rows, right_rows
+    )
