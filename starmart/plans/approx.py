@@ -81,10 +81,8 @@ def heavy_hitter_roads(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
         "__motor", motor_total()
     )
     per_road = rows.groupBy("road_name").agg(F.sum("__motor").alias("__road"))
-    # One row: the grand total. Joining a single row is bounded at any scale.
-    total = per_road.agg(F.sum("__road").alias("__all"))
-    return (
-        per_road.crossJoin(F.broadcast(total))
-        .select("road_name", (F.col("__road") / F.col("__all")).alias("share"))
-        .where(F.col("share") >= min_share)
+    # The grand total, a scalar subquery computed once from the per-road sums.
+    total = per_road.agg(F.sum("__road")).scalar()
+    return per_road.select("road_name", (F.col("__road") / total).alias("share")).where(
+        F.col("share") >= min_share
     )

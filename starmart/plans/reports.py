@@ -161,8 +161,10 @@ def quarterly_profile_by_category(rows: DataFrame) -> DataFrame:
     )
 
 
-def _ratio(a: str, b: str) -> Column:
-    return F.when(F.col(b) != 0, F.col(a) / F.col(b))
+def _ratio(a: str | Column, b: str | Column) -> Column:
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return F.when(b != 0, a / b)
 
 
 def rain_vs_fine_by_category(rows: DataFrame) -> DataFrame:
@@ -220,17 +222,13 @@ def weather_effect_on_cycling(rows: DataFrame) -> DataFrame:
 
 
 def _ratio_to_reference(means: DataFrame, base: DataFrame) -> DataFrame:
-    # ``base`` holds at most one row (the mean of a single description), so
-    # broadcasting it is bounded whatever the data size.
-    b = base.withColumn("__k", F.lit(1))
-    return (
-        means.withColumn("__k", F.lit(1))
-        .join(F.broadcast(b), "__k", "left")
-        .select(
-            "description",
-            "mean_cycles",
-            _ratio("mean_cycles", "__fine").alias("ratio_to_fine"),
-        )
+    # ``base`` holds at most one row (the mean of a single description); it is
+    # read as a scalar subquery, NULL when there is no such row.
+    fine = base.scalar()
+    return means.select(
+        "description",
+        "mean_cycles",
+        _ratio("mean_cycles", fine).alias("ratio_to_fine"),
     )
 
 
