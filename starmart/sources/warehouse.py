@@ -45,16 +45,18 @@ class Warehouse:
         fs, p = self._fs_path(name)
         return bool(fs.exists(p))
 
-    def drop(self, name: str) -> None:
-        """Delete a table folder under this warehouse's root, if present.
+    def clear(self, name: str, schema: T.StructType | None = None, fmt: str = "orc") -> None:
+        """Empty a table the warehouse jobs write, by overwriting it with no rows.
 
-        Only folders of tables that the warehouse jobs write are dropped.
+        Nothing is deleted outright: the table keeps its folder and schema and
+        reads as empty. ``schema`` and ``fmt`` are needed for tables outside the
+        warehouse schema (such as the JSON commit records).
         """
-        if name not in _SCHEMAS and not name.startswith("_"):
+        schema = schema if schema is not None else _SCHEMAS.get(name)
+        if schema is None:
             raise ValueError(f"not a warehouse table: {name}")
-        fs, p = self._fs_path(name)
-        if fs.exists(p):
-            fs.delete(p, True)
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").format(fmt).save(self.path(name))
 
     # -- reads and writes --------------------------------------------------
 

@@ -116,7 +116,8 @@ def test_build_twice_is_identical(spark, data_dir, scratch):
     second = build.build_warehouse(spark, folder, root).collect()
     assert sorted(first) == sorted(second)
     assert _tables(Warehouse(spark, root)) == tables
-    assert not Warehouse(spark, root).exists(build.STAGING)
+    # The build leaves the staging table empty.
+    assert Warehouse(spark, root).read(build.STAGING).count() == 0
 
 
 def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
@@ -140,7 +141,7 @@ def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
     full = Warehouse(spark, f"{scratch}/full")
     for t in ("roads", "time", "weather", build.STAGING):
         full.write(t, wh.read(t))
-    build.load_traffic_facts(full, inputs, drop_staging=False)
+    build.load_traffic_facts(full, inputs, clear_staging=False)
     assert resumed == sorted(map(tuple, full.facts().collect()), key=str)
 
 
