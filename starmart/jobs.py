@@ -27,6 +27,7 @@ from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import counts as sc
 from starmart.streaming import weather as sw
+from starmart.streaming.compaction import compact_results
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -473,6 +474,16 @@ def stream_daily_report_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sw.stream_daily_report_counts(spark, folder, new_run_folder(spark, "stream_daily"))
 
 
+def compact_stream_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily report counts from the log stream, read back after the per-batch
+    partials were folded into one snapshot: the same rows as without compaction,
+    from one snapshot instead of one partition per batch."""
+    out = new_run_folder(spark, "stream_daily_compacted")
+    sw.stream_daily_report_counts(spark, folder, out)
+    compact_results(spark, out)
+    return sw.daily_counts_view(spark, out)
+
+
 def stream_dedup_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct log line text once, with its first line and number of copies, from the
     stream."""

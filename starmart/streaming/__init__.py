@@ -12,8 +12,9 @@ The current result is read by merging the partials (a sum or a minimum per
 key, a distributed aggregation). Because partial results combine exactly,
 the result does not depend on how the input was cut into batches. No state
 store is kept between batches, so nothing grows in executor memory as the
-stream runs; :func:`starmart.streaming.sinks.compact` folds the partials of a
-table into one snapshot when they become many.
+stream runs; :func:`starmart.streaming.compaction.compact_results` folds the
+partials of a job's tables into snapshots between runs, so reads do not slow
+down as batches accumulate.
 """
 
 from starmart.streaming.counts import (

@@ -138,11 +138,13 @@ def first_lines(lines: DataFrame, copies: str | None = None) -> DataFrame:
     )
 
 
+def merge_first_lines(partials: DataFrame) -> DataFrame:
+    return first_lines(partials, copies="copies")
+
+
 def dedup_view(spark: SparkSession, out_root: str) -> DataFrame:
     partials = read_batches(spark, f"{out_root}/lines", DEDUP_PARTIALS)
-    return first_lines(partials, copies="copies").select(
-        "log_offset", "received_at", "value", "copies"
-    )
+    return merge_first_lines(partials).select("log_offset", "received_at", "value", "copies")
 
 
 def stream_dedup_resent_lines(
@@ -189,13 +191,20 @@ def kept_reports(timed: DataFrame, earlier_max: int | None, allowed_micros: int)
     return t.where(~F.coalesce(late, F.lit(False))).drop("__rt", "__before")
 
 
-def daily_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
-    partials = read_batches(spark, f"{out_root}/daily", DAILY_PARTIALS)
+def merge_daily_counts(partials: DataFrame) -> DataFrame:
     return partials.groupBy(CODE, "report_date").agg(
         F.sum("reports").cast("bigint").alias("reports")
     )
 
 
+def merge_high_marks(partials: DataFrame) -> DataFrame:
+    return partials.agg(F.max("max_report_micros").alias("max_report_micros"))
+
+
+def daily_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
+    return merge_daily_counts(read_batches(spark, f"{out_root}/daily", DAILY_PARTIALS))
+
+
 def stream_daily_report_counts(
     spark: SparkSession,
     folder: str,
@@ -267,13 +276,16 @@ def arrival_counts(lines: DataFrame, late_after_micros: int = HOUR_MICROS) -> Da
     )
 
 
-def monitor_view(spark: SparkSession, out_root: str) -> DataFrame:
-    partials = read_batches(spark, f"{out_root}/monitor", MONITOR_PARTIALS)
+def merge_arrival_counts(partials: DataFrame) -> DataFrame:
     return partials.groupBy("window_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "parsed", "late")]
     )
 
 
+def monitor_view(spark: SparkSession, out_root: str) -> DataFrame:
+    return merge_arrival_counts(read_batches(spark, f"{out_root}/monitor", MONITOR_PARTIALS))
+
+
 def stream_late_report_monitor(
     spark: SparkSession, folder: str, out_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -193,6 +193,10 @@ CASES = {
         jobs.stream_daily_report_counts,
         stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL,
     ),
+    "compact_stream_partials": (
+        jobs.compact_stream_partials,
+        stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL,
+    ),
     "stream_facts_with_weather": (
         jobs.stream_facts_with_weather,
         stream_counts_sql.STREAM_FACTS_WITH_WEATHER_SQL,

@@ -13,6 +13,7 @@ from starmart.sources.inputs import Inputs
 from starmart.streaming import counts as sc
 from starmart.streaming import counts_sql
 from starmart.streaming import weather as sw
+from starmart.streaming.compaction import compact_results
 from starmart.streaming.sinks import read_batches, write_batch
 from starmart.streaming import weather_sql as stream_weather_sql
 from tests.helpers import assert_same_rows, duck
@@ -105,3 +106,39 @@ def test_facts_with_weather_keeps_every_usable_row(spark, data_dir, scratch):
     got = sc.stream_facts_with_weather(spark, src, f"{scratch}/o")
     assert got.count() == fact_source_rows(Inputs(spark, src).traffic_counts).count()
     assert got.where(F.col("gap_seconds") >= 5 * 3600).count() == 0
+
+
+def test_compaction_keeps_results_and_reads_only_later_batches(spark, data_dir, scratch):
+    """Folding partials into snapshots between runs changes no result, also for
+    the lateness rule that reads the high mark of earlier batches."""
+    src = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/in"
+    later = _split_log(spark, src, folder, parts=4, first=2)
+    d_out, m_out = f"{scratch}/daily", f"{scratch}/m"
+
+    def run():
+        d = sw.stream_daily_report_counts(spark, folder, d_out, max_files_per_trigger=1)
+        m = sw.stream_weather_measurements(spark, folder, m_out, max_files_per_trigger=1)
+        return d.collect(), m.collect()
+
+    run()
+    assert compact_results(spark, d_out) == {"daily": 1, "high_mark": 1}
+    assert compact_results(spark, m_out) == {"measurements": 1, "quarantine": 1}
+    later[0]()
+    run()
+    assert compact_results(spark, d_out) == {"daily": 2, "high_mark": 2}
+    later[1]()
+    d, m = run()
+    con = duck(src)
+    assert_same_rows(
+        d, con.execute(stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL).fetchall(), "daily"
+    )
+    assert_same_rows(
+        m, con.execute(stream_weather_sql.STREAM_WEATHER_MEASUREMENTS_SQL).fetchall(), "measurements"
+    )
+    # The newest snapshot stands for batches 0-2; only batch 3 is read besides it.
+    marks = read_batches(spark, f"{d_out}/high_mark", sw.HIGH_MARK)
+    assert sorted(r["batch_id"] for r in marks.collect()) == [2, 3]
+    # A second compaction at the same batch writes nothing new.
+    assert compact_results(spark, m_out) == {"measurements": 3, "quarantine": 3}
+    assert compact_results(spark, m_out) == {"measurements": 3, "quarantine": 3}
