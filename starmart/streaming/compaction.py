@@ -28,7 +28,9 @@ RESULT_TABLES: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]
     "high_mark": (sw.HIGH_MARK, sw.merge_high_marks),
     "monitor": (sw.MONITOR_PARTIALS, sw.merge_arrival_counts),
     "daily_totals": (sc.DAILY_TOTAL_PARTIALS, sc.merge_daily_totals),
-    "enriched": (sc.ENRICHED, keep_rows),
+    "rows": (sc.COUNT_ROWS, keep_rows),
+    "matches": (sc.MATCHES, sc.best_matches),
+    "revisions": (sc.MATCHES, sc.best_matches),
 }
 
 # Output folders that hold the results of a stream a job runs for itself (the

@@ -9,6 +9,8 @@ only processes lines that arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,7 @@ from starmart.plans.weather import (
     timed_reports,
 )
 from starmart.schema import WEATHER_LOG_SCHEMA
-from starmart.streaming.sinks import read_batches, read_stream, run_to_end, write_batch
+from starmart.streaming.sinks import BATCH, read_batches, read_stream, run_to_end, write_batch
 
 CODE = "local_authority_ons_code"
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -82,12 +84,20 @@ def quarantine_view(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_weather_measurements(
-    spark: SparkSession, folder: str, out_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out_root: str,
+    max_files_per_trigger: int | None = None,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Keep one weather description per authority and hour current as the log
     streams in. A report that arrives late and beats the current choice (an
     earlier minute, or the same minute and a smaller text) replaces it. Lines
-    that give no measurement go to the quarantine table with their reason."""
+    that give no measurement go to the quarantine table with their reason.
+
+    ``after_batch``, when given, is called with each batch's best reports per
+    (code, hour) and the batch id once they are written, so a job built on the
+    measurements can revise its own results in the same micro-batch."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -99,6 +109,9 @@ def stream_weather_measurements(
         )
         write_batch(best_reports(cands), f"{out_root}/measurements", batch_id)
         write_batch(quarantined_weather_lines(batch), f"{out_root}/quarantine", batch_id)
+        if after_batch is not None:
+            written = f"{out_root}/measurements/{BATCH}={int(batch_id)}"
+            after_batch(spark.read.schema(MEASUREMENT_PARTIALS).parquet(written), batch_id)
         batch.unpersist()
 
     run_to_end(

@@ -16,7 +16,7 @@ from starmart.streaming import weather as sw
 from starmart.streaming.compaction import compact_results
 from starmart.streaming.sinks import read_batches, write_batch
 from starmart.streaming import weather_sql as stream_weather_sql
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, normalized
 
 
 def _split_log(spark, source_folder: str, target_folder: str, parts: int, first: int) -> list:
@@ -108,6 +108,27 @@ def test_facts_with_weather_keeps_every_usable_row(spark, data_dir, scratch):
     assert got.where(F.col("gap_seconds") >= 5 * 3600).count() == 0
 
 
+def test_facts_with_weather_revised_by_reports_arriving_later(spark, data_dir, scratch):
+    """Count rows matched while only part of the log had arrived take the
+    nearer reports of later log files, as if everything had been there."""
+    src = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/in"
+    spark.read.parquet(f"{src}/traffic_counts.parquet").write.parquet(
+        f"{folder}/traffic_counts.parquet"
+    )
+    later = _split_log(spark, src, folder, parts=4, first=1)
+    out = f"{scratch}/o"
+    early = sc.stream_facts_with_weather(spark, folder, out, max_files_per_trigger=1).collect()
+    want = duck(src).execute(counts_sql.STREAM_FACTS_WITH_WEATHER_SQL).fetchall()
+    assert normalized(early) != normalized(want)
+    for w in later:
+        w()
+    sc.stream_facts_with_weather(spark, folder, out, max_files_per_trigger=1)
+    assert compact_results(spark, out)["matches"] is not None
+    got = sc.stream_facts_with_weather(spark, folder, out).collect()
+    assert_same_rows(got, want, "facts with weather after late reports")
+
+
 def test_compaction_keeps_results_and_reads_only_later_batches(spark, data_dir, scratch):
     """Folding partials into snapshots between runs changes no result, also for
     the lateness rule that reads the high mark of earlier batches."""
