@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, packing, pii, quality
+from starmart.llm import credentials, near_duplicates, packing, pii, quality, toxicity
 from starmart.session import new_run_folder
 
 ACCEPT = 0.3  # least score of a document taken for the class
@@ -46,3 +46,23 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= ACCEPT).cast("int").alias("predicted"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies; one of each group is kept."""
+    return near_duplicates.near_duplicates(
+        _table(spark, folder, "documents"), new_run_folder(spark, "near-duplicates")
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt without every fourth label."""
+    held_out = quality.in_fold(F.col("doc_id"), 4, 2)
+    scored = toxicity.score_toxicity(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out),
+        new_run_folder(spark, "toxicity"),
+    )
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= ACCEPT).cast("int").alias("predicted"), "n_terms",
+    )
