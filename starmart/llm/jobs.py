@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import credentials, near_duplicates, packing, pii, quality, toxicity
+from starmart.llm import (
+    credentials,
+    mixing,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    top_k,
+    toxicity,
+    vantage_trees,
+)
 from starmart.session import new_run_folder
 
 ACCEPT = 0.3  # least score of a document taken for the class
@@ -66,3 +76,22 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= ACCEPT).cast("int").alias("predicted"), "n_terms",
     )
+
+
+def top_k_by_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest integer inner products for every twentieth embedding."""
+    return top_k.top_k_by_lists(
+        _table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    return vantage_trees.nearest_neighbours(
+        _table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20
+    )
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a mix that raises small sources."""
+    return mixing.mix_sources(_table(spark, folder, "documents").select("doc_id", "source"))

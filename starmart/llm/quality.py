@@ -80,10 +80,16 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
     Good documents alone can't be rarer above or below any score than their share
     in the mixture allows, so the least ratio of the two distributions bounds the
-    share from above. Ratios over few good documents are left out.
+    share from above. Each ratio is taken with its sampling error added, so that few
+    rows don't make good documents look rare.
     """
-    edges = np.quantile(good, np.linspace(0, 0.9, 37))
-    ratios = [np.mean(mixed >= e) / max(np.mean(good >= e), 1e-9) for e in edges]
+    if len(good) < 10:
+        return 0.5
+    ratios = []
+    for edge in np.quantile(good, np.linspace(0, 0.9, 37)):
+        share, good_share = np.mean(mixed >= edge), np.mean(good >= edge)
+        error = np.sqrt((1 - share) / max(1, share * len(mixed)) + (1 - good_share) / max(1, good_share * len(good)))
+        ratios.append(share / good_share * (1 + 2 * error))
     return float(np.clip(min(ratios), 0.05, 0.98))
 
 
@@ -169,8 +175,9 @@ def fit_quality(features: DataFrame, good_ids: DataFrame, max_sample: int = MAX_
     if not len(good):
         return None
     mixed = _sample(features, max_sample)
-    draft = fit_network(good, mixed, 0.5, steps=500)
-    prior = estimate_prior(draft.score(good), draft.score(mixed))
+    # Fitted on one half and read on the other, or learnt rows would look rarer.
+    draft = fit_network(good[::2], mixed[::2], 0.5, steps=500)
+    prior = estimate_prior(draft.score(good[1::2]), draft.score(mixed[1::2]))
     return fit_network(good, mixed, prior)
 
 
@@ -200,6 +207,13 @@ def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> D
     return features.select("doc_id", score("features").alias("score"))
 
 
+def keep_good(docs: DataFrame, good_ids: DataFrame, least: float, features_path: str) -> DataFrame:
+    """``docs`` without those that score below ``least``; rows without doc_id stay."""
+    scored = score_quality(docs, good_ids, features_path)
+    rejected = scored.where(F.col("score") < least).select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text falls into a fold."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
