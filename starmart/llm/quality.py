@@ -8,6 +8,9 @@ difference must not turn negative, or the model would only learn the good exampl
 by heart; where a batch makes it negative, the step is taken to undo it
 (non-negative unbiased risk).
 
+The risk settles how documents rank. Where to cut follows from the good examples, too:
+almost all of them must pass the level at which documents are accepted.
+
 The model is a small neural network over counts of characters, words and repeats.
 It is fitted on bounded samples; features and scores cover all documents.
 """
@@ -27,6 +30,8 @@ FEATURES = (
 )
 MAX_SAMPLE = 20_000  # rows of each kind that the model is fitted on
 HIDDEN = 16
+LEVEL = 0.3  # score at which a document is taken for good
+MISSED, MARGIN = 0.002, 0.2  # share of good documents below it, and log-odds to spare
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -99,6 +104,7 @@ class Network:
     def __init__(self, center, scale, w1, b1, w2, b2):
         self.center, self.scale = center, scale
         self.weights = [w1, b1, w2, b2]
+        self.shift = 0.0
 
     def _forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         w1, b1, w2, b2 = self.weights
@@ -108,8 +114,16 @@ class Network:
     def scaled(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.center) / self.scale, -8, 8)
 
+    def output(self, features: np.ndarray) -> np.ndarray:
+        return self._forward(self.scaled(features))[1] - self.shift
+
     def score(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self._forward(self.scaled(features))[1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.output(features), -30, 30)))
+
+    def accept_at(self, level: float, good: np.ndarray) -> None:
+        """Move the scores so that hardly any good document scores below ``level``."""
+        lowest = np.quantile(self.output(good), MISSED) - MARGIN
+        self.shift += lowest - np.log(level / (1 - level))
 
     def gradient(self, x: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
         """Gradients of a loss whose derivative by each row's output is ``slope``."""
@@ -178,7 +192,9 @@ def fit_quality(features: DataFrame, good_ids: DataFrame, max_sample: int = MAX_
     # Fitted on one half and read on the other, or learnt rows would look rarer.
     draft = fit_network(good[::2], mixed[::2], 0.5, steps=500)
     prior = estimate_prior(draft.score(good[1::2]), draft.score(mixed[1::2]))
-    return fit_network(good, mixed, prior)
+    net = fit_network(good, mixed, prior)
+    net.accept_at(LEVEL, good)
+    return net
 
 
 def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> DataFrame:
