@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -58,17 +54,34 @@ def at_hour_minute(date: str | Column, hour: str | Column, minute: str | Column)
     return F.timestamp_add("MINUTE", F.coalesce(_col(minute), F.lit(0)), base)
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint).
 
+    Put together from the date and the time of day, so a clock change in the
+    session's time zone neither adds nor drops an hour.
+    """
+    t = _col(ts)
+    day = F.unix_date(t.cast("date")).cast("bigint")
+    second = (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    minutes = (day * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + second
 
-def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+
+def _whole_seconds(micros: Column) -> Column:
+    return ((micros - micros % 1_000_000) / 1_000_000).cast("bigint")
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a wall-clock timestamp (bigint)."""
+    return _whole_seconds(epoch_micros(ts))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, the exact difference truncated
     toward zero (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return _whole_seconds(epoch_micros(end) - epoch_micros(start))
+
+
+def start_of_hour(ts: str | Column) -> Column:
+    """The wall-clock hour that a timestamp falls in."""
+    return count_hour_time(_col(ts).cast("date"), F.hour(_col(ts)))

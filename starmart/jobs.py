@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import build, counts, quality, reports, weather
+from starmart.plans import build, counts, quality, reports, warehouse_reports, weather
 from starmart.plans import approx as approx_plans
 from starmart.plans import modelling
 from starmart.plans import events as event_plans
@@ -22,7 +22,7 @@ from starmart.plans.dimensions import authorities_without_region as _authorities
 from starmart.plans.dimensions import authority_dimension
 from starmart.plans.facts import count_hours, nearest_weather
 from starmart.schema import WEATHER_TOLERANCE_SECONDS
-from starmart.session import new_run_folder
+from starmart.session import new_run_folder, written
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import counts as sc
@@ -413,11 +413,15 @@ def stage_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(build.STAGING)
 
 
-def _prepared_warehouse(spark: SparkSession, folder: str, label: str) -> tuple[Warehouse, Inputs]:
-    """A fresh warehouse with every dimension and the staged measurements written."""
-    wh = _warehouse(spark, label)
+def _prepared_warehouse(
+    spark: SparkSession, folder: str, label: str, root: str | None = None
+) -> tuple[Warehouse, Inputs]:
+    """A warehouse with every dimension and the staged measurements written. Facts
+    that are there already under ``root`` stay; without it the warehouse is new."""
+    wh = Warehouse(spark, root) if root else _warehouse(spark, label)
     i = _inputs(spark, folder)
-    build.create_warehouse(wh)
+    if not wh.exists("facts"):
+        build.create_warehouse(wh)
     build.load_vehicle_dimension(wh)
     build.load_authority_dimension(wh, i)
     build.load_road_dimension(wh, i)
@@ -443,10 +447,11 @@ def append_facts_for_source(
     return wh.read("facts").where(F.col("source") == source).drop("source")
 
 
-def resume_build_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Load facts source by source with commit records; a rerun skips committed
-    sources. Returns the facts per source."""
-    wh, i = _prepared_warehouse(spark, folder, "resume")
+def resume_build_after_stop(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load facts source by source with commit records. A restart with the same
+    warehouse folder ``root`` loads only sources that are not committed or whose
+    inputs have changed. Returns the facts per source."""
+    wh, i = _prepared_warehouse(spark, folder, "resume", root)
     build.resume_fact_load(wh, i)
     return build.facts_per_source(wh, i)
 
@@ -458,54 +463,69 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streams ----------------------------------------------------------------------------
-# Each stream job processes everything the input folder holds now, into a fresh
-# result folder, and returns the merged result.
+# Each stream job processes everything the input folder holds now and returns the
+# merged result. Results and progress go to the folder ``out``: called with the same
+# one again, a job takes only what has arrived since. Without it the folder is new.
 
 
-def stream_weather_measurements(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weather_measurements(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Hourly measurements kept current while the weather log streams in."""
-    out = new_run_folder(spark, "stream_measurements")
+    out = out or new_run_folder(spark, "stream_measurements")
     return sw.stream_weather_measurements(spark, folder, out)
 
 
-def stream_daily_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_report_counts(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Reports per authority and day from the log stream, dropping lines more than a day
     behind."""
-    return sw.stream_daily_report_counts(spark, folder, new_run_folder(spark, "stream_daily"))
+    return sw.stream_daily_report_counts(spark, folder, out or new_run_folder(spark, "stream_daily"))
 
 
-def compact_stream_partials(spark: SparkSession, folder: str) -> DataFrame:
+def compact_stream_partials(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Daily report counts from the log stream, read back after the per-batch
     partials were folded into one snapshot: the same rows as without compaction,
     from one snapshot instead of one partition per batch."""
-    out = new_run_folder(spark, "stream_daily_compacted")
+    out = out or new_run_folder(spark, "stream_daily_compacted")
     sw.stream_daily_report_counts(spark, folder, out)
     compact_results(spark, out)
     return sw.daily_counts_view(spark, out)
 
 
-def stream_dedup_resent_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_resent_lines(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Each distinct log line text once, with its first line and number of copies, from the
     stream."""
-    return sw.stream_dedup_resent_lines(spark, folder, new_run_folder(spark, "stream_dedup"))
+    return sw.stream_dedup_resent_lines(spark, folder, out or new_run_folder(spark, "stream_dedup"))
 
 
-def stream_late_report_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_report_monitor(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Per hour of arrival, lines received, timed reports and reports more than an hour
     late."""
-    return sw.stream_late_report_monitor(spark, folder, new_run_folder(spark, "stream_monitor"))
+    return sw.stream_late_report_monitor(spark, folder, out or new_run_folder(spark, "stream_monitor"))
 
 
-def stream_daily_totals_by_authority(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_totals_by_authority(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Running daily motor-vehicle totals per authority as count rows stream in."""
     return sc.stream_daily_totals_by_authority(
-        spark, folder, new_run_folder(spark, "stream_totals")
+        spark, folder, out or new_run_folder(spark, "stream_totals")
     )
 
 
-def stream_facts_with_weather(spark: SparkSession, folder: str) -> DataFrame:
+def stream_facts_with_weather(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
     """Count rows enriched with the nearest weather report while both inputs stream in."""
-    return sc.stream_facts_with_weather(spark, folder, new_run_folder(spark, "stream_facts"))
+    return sc.stream_facts_with_weather(spark, folder, out or new_run_folder(spark, "stream_facts"))
 
 
 # -- models -------------------------------------------------------------------------------
@@ -525,17 +545,20 @@ def impute_missing_vehicle_counts(spark: SparkSession, folder: str) -> DataFrame
 
 def cluster_points_by_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count points grouped into typical daily traffic shapes (k-means over their
-    normalised profiles of hours 7-18)."""
-    profiles = modelling.hourly_profiles(_inputs(spark, folder).traffic_counts)
-    return modelling.cluster_profiles(profiles)[0]
+    normalised profiles of hours 7-18). Points that were not counted at all of these
+    hours, or had no traffic, are listed without a cluster."""
+    counts = _inputs(spark, folder).traffic_counts
+    clusters = modelling.cluster_profiles(modelling.hourly_profiles(counts))[0]
+    points = counts.select("count_point_id").distinct()
+    return points.join(clusters, "count_point_id", "left")
 
 
 def forecast_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Next year's hourly motor-vehicle flow per count point, weekday and hour,
     from a model of past flows by point, hour, weekday and weather."""
     i = _inputs(spark, folder)
-    flows = modelling.point_hour_flows(i.traffic_counts, i.weather_log)
-    return modelling.next_year_forecast(modelling.fit_forecast(flows))
+    flows = written(modelling.point_hour_flows(i.traffic_counts, i.weather_log), "flows")
+    return modelling.next_year_forecast(modelling.fit_forecast(flows), flows)
 
 
 def warehouse_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,3 +567,13 @@ def warehouse_key_integrity(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "integrity")
     build.build_warehouse(spark, folder, root)
     return build.key_integrity(Warehouse(spark, root))
+
+
+def notebook_reports_over_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then run the three notebook reports as SQL over its tables.
+
+    Each report is left as a temporary view of its name. The cells of all three are
+    returned as rows: report, row_label, column_label and value."""
+    root = new_run_folder(spark, "reports")
+    build.build_warehouse(spark, folder, root)
+    return warehouse_reports.report_cells(spark, Warehouse(spark, root))

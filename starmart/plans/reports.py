@@ -32,6 +32,7 @@ from starmart.plans.facts import (
     per_type_totals,
 )
 from starmart.plans.weather import chosen_descriptions
+from starmart.session import written
 from starmart.schema import (
     CATEGORIES,
     COUNT_COLUMNS,
@@ -57,7 +58,9 @@ def report_rows(counts: DataFrame, log: DataFrame | None = None) -> DataFrame:
         lookup = nearest_weather(count_hours(counts), chosen, columns=("description",)).select(
             CODE, "count_time", "description"
         )
-    return enriched_rows(counts, road_keys(counts), time_keys(counts), lookup)
+    # Far fewer rows than counts: once their size is known, the counts need not move.
+    roads, times = written(road_keys(counts), "roads"), written(time_keys(counts), "times")
+    return enriched_rows(counts, roads, times, lookup)
 
 
 def _types(category: str | None = None, vtype: str | None = None) -> list[str]:

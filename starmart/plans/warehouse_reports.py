@@ -77,3 +77,20 @@ def run_report(spark: SparkSession, wh: Warehouse, name: str, prefix: str = "wh_
     """Run one of :data:`REPORTS` over the warehouse ``wh``."""
     wh.register_views(prefix)
     return spark.sql(REPORTS[name].format(p=prefix))
+
+
+def report_cells(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """All reports, one row per cell, each report being left as a view of its name."""
+    for name in REPORTS:
+        run_report(spark, wh, name).createOrReplaceTempView(name)
+    days = ", ".join(f"'{d}', {d}" for d in WEEKDAYS_BY_NAME)
+    return spark.sql(f"""
+SELECT 'category_by_weekday' AS report, category AS row_label, column_label, value
+FROM category_by_weekday
+LATERAL VIEW stack({len(WEEKDAYS_BY_NAME)}, {days}) cells AS column_label, value
+UNION ALL
+SELECT 'motorcycles_by_weather', description, 'motorcycle_count', motorcycle_count
+FROM motorcycles_by_weather
+UNION ALL
+SELECT 'busiest_road_per_year', CAST(year AS STRING), road_name, vehicles
+FROM busiest_road_per_year""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins with the
 # sizes measured at run time (so a side is broadcast only when it is proven
@@ -57,6 +57,16 @@ def checkpoint_base(spark: SparkSession) -> str:
     return conf_dir or sc.getCheckpointDir()
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
+
+    Spark then knows its size before it plans a join, and computes it once.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint base for one run of a job."""
     base = checkpoint_base(spark).rstrip("/")

@@ -12,6 +12,8 @@ warehouse schema; the ``source`` column is available to jobs that need it.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,6 +31,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,6 +61,15 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         empty.write.mode("overwrite").format(fmt).save(self.path(name))
 
+    def drop(self, name: str) -> None:
+        """Remove a table that this object created; one that was there before is emptied."""
+        if name in self._made:
+            fs, p = self._fs_path(name)
+            fs.delete(p, True)
+            self._made.discard(name)
+        elif self.exists(name):
+            self.clear(name)
+
     # -- reads and writes --------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
@@ -78,21 +90,25 @@ class Warehouse:
         schema = _SCHEMAS.get(name)
         if schema is not None:
             df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        if not self.exists(name):
+            self._made.add(name)
         df.write.mode(mode).orc(self.path(name))
 
-    def write_facts(self, facts: DataFrame, mode: str = "overwrite", only_given_sources: bool = False) -> None:
+    def write_facts(self, facts: DataFrame, mode: str = "overwrite") -> None:
         """Write fact rows carrying a ``source`` column into per-source folders.
 
-        ``mode="overwrite"`` replaces the whole table, unless ``only_given_sources``
-        is set, in which case only the sources present in ``facts`` are replaced.
-        ``mode="append"`` adds rows and leaves existing ones untouched.
+        ``mode="overwrite"`` replaces the whole table; ``mode="append"`` adds rows
+        and leaves existing ones untouched.
         """
         cols = [facts[f.name].cast(f.dataType).alias(f.name) for f in FACTS_SCHEMA.fields]
         out = facts.select(*cols, facts[FACTS_PARTITION])
-        writer = out.write.mode(mode).partitionBy(FACTS_PARTITION)
-        if mode == "overwrite" and only_given_sources:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.orc(self.path("facts"))
+        out.write.mode(mode).partitionBy(FACTS_PARTITION).orc(self.path("facts"))
+
+    def replace_source_facts(self, source: str, facts: DataFrame) -> None:
+        """Replace the facts of one source, also when there are none now."""
+        cols = [facts[f.name].cast(f.dataType).alias(f.name) for f in FACTS_SCHEMA.fields]
+        folder = f"{FACTS_PARTITION}={quote(source, safe=' ')}"
+        facts.select(*cols).write.mode("overwrite").orc(f"{self.path('facts')}/{folder}")
 
     def facts(self) -> DataFrame:
         """The fact table with its public columns only."""

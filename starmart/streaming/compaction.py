@@ -24,8 +24,7 @@ RESULT_TABLES: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]
     "measurements": (sw.MEASUREMENT_PARTIALS, sw.best_reports),
     "quarantine": (sw.QUARANTINE, keep_rows),
     "lines": (sw.DEDUP_PARTIALS, sw.merge_first_lines),
-    "daily": (sw.DAILY_PARTIALS, sw.merge_daily_counts),
-    "high_mark": (sw.HIGH_MARK, sw.merge_high_marks),
+    "timed": (sw.TIMED_REPORTS, keep_rows),
     "monitor": (sw.MONITOR_PARTIALS, sw.merge_arrival_counts),
     "daily_totals": (sc.DAILY_TOTAL_PARTIALS, sc.merge_daily_totals),
     "rows": (sc.COUNT_ROWS, keep_rows),

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 SNAPSHOTS = "_compacted"
+FILES_PER_BATCH = 200  # so that a long backlog is taken in several batches
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,8 +53,7 @@ def read_stream(
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or FILES_PER_BATCH))
     fs, p = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)

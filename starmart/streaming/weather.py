@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.dates import at_hour_minute, epoch_micros, valid_hour
+from starmart.functions.dates import at_hour_minute, epoch_micros, start_of_hour, valid_hour
 from starmart.functions.weather_text import with_line_parts
 from starmart.operators.ordered import max_before
 from starmart.plans.weather import (
@@ -177,85 +177,66 @@ def stream_dedup_resent_lines(
 
 # -- daily report counts, dropping lines more than a day behind ------------------------
 
-DAILY_PARTIALS = T.StructType(
+TIMED_REPORTS = T.StructType(
     [
+        T.StructField("log_offset", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
         T.StructField(CODE, T.StringType()),
         T.StructField("report_date", T.DateType()),
-        T.StructField("reports", T.LongType()),
+        T.StructField("report_time", T.TimestampNTZType()),
     ]
 )
-HIGH_MARK = T.StructType([T.StructField("max_report_micros", T.LongType())])
+ALLOWED_LATENESS_SECONDS = 24 * 3600
 
 
-def kept_reports(timed: DataFrame, earlier_max: int | None, allowed_micros: int) -> DataFrame:
+def kept_reports(timed: DataFrame, allowed_micros: int) -> DataFrame:
     """Timed report lines that are not late.
 
     A line is late when its report time is more than ``allowed_micros`` before
     the largest report time among the lines before it in (received_at,
-    log_offset) order; ``earlier_max`` is that largest time over lines of
-    earlier batches (epoch microseconds, or None).
+    log_offset) order.
     """
     t = timed.withColumn("__rt", epoch_micros("report_time"))
     t = max_before(t, [F.col("received_at"), F.col("log_offset")], "__rt", "__before")
-    high = F.col("__before")
-    if earlier_max is not None:
-        high = F.greatest(high, F.lit(int(earlier_max)))
-    late = high.isNotNull() & (high - F.col("__rt") > F.lit(allowed_micros))
+    late = F.col("__before") - F.col("__rt") > F.lit(allowed_micros)
     return t.where(~F.coalesce(late, F.lit(False))).drop("__rt", "__before")
 
 
-def merge_daily_counts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(CODE, "report_date").agg(
-        F.sum("reports").cast("bigint").alias("reports")
+def daily_counts_view(
+    spark: SparkSession, out_root: str, allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS
+) -> DataFrame:
+    timed = read_batches(spark, f"{out_root}/timed", TIMED_REPORTS)
+    return (
+        kept_reports(timed, int(allowed_lateness_seconds) * 1_000_000)
+        .groupBy(CODE, "report_date")
+        .agg(F.count(F.lit(1)).alias("reports"))
     )
 
 
-def merge_high_marks(partials: DataFrame) -> DataFrame:
-    return partials.agg(F.max("max_report_micros").alias("max_report_micros"))
-
-
-def daily_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
-    return merge_daily_counts(read_batches(spark, f"{out_root}/daily", DAILY_PARTIALS))
-
-
 def stream_daily_report_counts(
     spark: SparkSession,
     folder: str,
     out_root: str,
     max_files_per_trigger: int | None = None,
-    allowed_lateness_seconds: int = 24 * 3600,
+    allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
 ) -> DataFrame:
     """Reports per authority and report day, dropping lines whose report time is
     more than a day behind the latest report time seen before them.
 
-    The log is taken in arrival order, batch after batch. The latest report time
-    of all earlier batches is kept as one row per batch (the high mark), so a
-    replayed batch sees exactly the high mark it saw the first time.
+    Files may overlap in arrival time, so which lines came before another is
+    known only from all of them. A batch therefore stores its timed lines, and
+    the lateness rule is applied to the whole order when the counts are read:
+    the result does not depend on how the log is cut into files or batches.
     """
-    allowed = int(allowed_lateness_seconds) * 1_000_000
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = read_batches(spark, f"{out_root}/high_mark", HIGH_MARK)
-        earlier = marks.where(F.col("batch_id") < batch_id).agg(
-            F.max("max_report_micros").alias("m")
-        ).first()["m"]
-        timed = timed_reports(parse_weather_log(batch)).persist()
-        kept = kept_reports(timed, earlier, allowed)
-        counts = kept.groupBy(CODE, "report_date").agg(F.count(F.lit(1)).alias("reports"))
-        write_batch(counts, f"{out_root}/daily", batch_id)
-        batch_max = timed.agg(F.max(epoch_micros("report_time")).alias("m")).first()["m"]
-        new_mark = max(v for v in (earlier, batch_max) if v is not None) if (
-            earlier is not None or batch_max is not None
-        ) else None
-        write_batch(
-            spark.createDataFrame([(new_mark,)], HIGH_MARK), f"{out_root}/high_mark", batch_id
-        )
-        timed.unpersist()
+        timed = timed_reports(parse_weather_log(batch))
+        write_batch(timed.select(*TIMED_REPORTS.names), f"{out_root}/timed", batch_id)
 
     run_to_end(
         _log_stream(spark, folder, max_files_per_trigger), process, f"{out_root}/_checkpoint"
     )
-    return daily_counts_view(spark, out_root)
+    return daily_counts_view(spark, out_root, allowed_lateness_seconds)
 
 
 # -- arrival monitor ---------------------------------------------------------------------
@@ -281,7 +262,7 @@ def arrival_counts(lines: DataFrame, late_after_micros: int = HOUR_MICROS) -> Da
         epoch_micros("received_at") - epoch_micros(report_time) > F.lit(late_after_micros)
     )
     return p.groupBy(
-        F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("window_start")
+        start_of_hour("received_at").alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(timed, 1)).alias("parsed"),

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 def data_dir() -> str:
     path = os.environ.get("TEST_DATA_DIR")
     if not path:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR must name the folder of the test tables")
     return path
 
 

@@ -138,6 +138,7 @@ def test_forecast_beats_last_level_on_held_out_year(spark, data_dir):
 def test_next_year_grid(spark, data_dir):
     path = os.path.join(data_dir, "sf0.001")
     out = jobs.forecast_hourly_counts(spark, path)
-    points = out.select("count_point_id").distinct().count()
-    assert out.count() == points * 7 * 12
+    hours = out.select("count_point_id", "hour").distinct().count()
+    assert out.count() == hours * 7
+    assert out.select("year").distinct().count() == 1
     assert out.where(F.col("predicted_flow") < 0).count() == 0

@@ -58,8 +58,23 @@ def test_daily_report_counts_survive_restart(spark, data_dir, scratch):
     want = duck(src).execute(stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL).fetchall()
     assert_same_rows(got, want, "daily report counts after restart")
     # Four files, one per batch: 0-1 in the first run and 2-3 after the restart.
-    marks = read_batches(spark, f"{out}/high_mark", sw.HIGH_MARK)
-    assert sorted(r["batch_id"] for r in marks.collect()) == [0, 1, 2, 3]
+    batches = read_batches(spark, f"{out}/timed", sw.TIMED_REPORTS).select("batch_id").distinct()
+    assert sorted(r["batch_id"] for r in batches.collect()) == [0, 1, 2, 3]
+
+
+def test_daily_report_counts_do_not_depend_on_files(spark, data_dir, scratch):
+    """Files that overlap in arrival time give the counts of the log as a whole."""
+    src = os.path.join(data_dir, "sf0.001")
+    log = spark.read.parquet(f"{src}/weather_log.parquet")
+    for i in range(3):
+        log.where(F.col("log_offset") % 3 == i).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/in/weather_log.parquet"
+        )
+    got = sw.stream_daily_report_counts(
+        spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1
+    ).collect()
+    want = duck(src).execute(stream_weather_sql.STREAM_DAILY_REPORT_COUNTS_SQL).fetchall()
+    assert_same_rows(got, want, "daily report counts from overlapping files")
 
 
 def test_measurements_and_dedup_survive_restart(spark, data_dir, scratch):
@@ -131,7 +146,7 @@ def test_facts_with_weather_revised_by_reports_arriving_later(spark, data_dir, s
 
 def test_compaction_keeps_results_and_reads_only_later_batches(spark, data_dir, scratch):
     """Folding partials into snapshots between runs changes no result, also for
-    the lateness rule that reads the high mark of earlier batches."""
+    the lateness rule that looks at all earlier lines."""
     src = os.path.join(data_dir, "sf0.001")
     folder = f"{scratch}/in"
     later = _split_log(spark, src, folder, parts=4, first=2)
@@ -143,11 +158,11 @@ def test_compaction_keeps_results_and_reads_only_later_batches(spark, data_dir,
         return d.collect(), m.collect()
 
     run()
-    assert compact_results(spark, d_out) == {"daily": 1, "high_mark": 1}
+    assert compact_results(spark, d_out) == {"timed": 1}
     assert compact_results(spark, m_out) == {"measurements": 1, "quarantine": 1}
     later[0]()
     run()
-    assert compact_results(spark, d_out) == {"daily": 2, "high_mark": 2}
+    assert compact_results(spark, d_out) == {"timed": 2}
     later[1]()
     d, m = run()
     con = duck(src)
@@ -158,8 +173,8 @@ def test_compaction_keeps_results_and_reads_only_later_batches(spark, data_dir,
         m, con.execute(stream_weather_sql.STREAM_WEATHER_MEASUREMENTS_SQL).fetchall(), "measurements"
     )
     # The newest snapshot stands for batches 0-2; only batch 3 is read besides it.
-    marks = read_batches(spark, f"{d_out}/high_mark", sw.HIGH_MARK)
-    assert sorted(r["batch_id"] for r in marks.collect()) == [2, 3]
+    batches = read_batches(spark, f"{d_out}/timed", sw.TIMED_REPORTS).select("batch_id").distinct()
+    assert sorted(r["batch_id"] for r in batches.collect()) == [2, 3]
     # A second compaction at the same batch writes nothing new.
     assert compact_results(spark, m_out) == {"measurements": 3, "quarantine": 3}
     assert compact_results(spark, m_out) == {"measurements": 3, "quarantine": 3}

@@ -116,8 +116,28 @@ def test_build_twice_is_identical(spark, data_dir, scratch):
     second = build.build_warehouse(spark, folder, root).collect()
     assert sorted(first) == sorted(second)
     assert _tables(Warehouse(spark, root)) == tables
-    # The build leaves the staging table empty.
-    assert Warehouse(spark, root).read(build.STAGING).count() == 0
+    # The build drops the staging table.
+    assert not Warehouse(spark, root).exists(build.STAGING)
+
+
+def test_changed_delivery_leaves_no_stale_facts(spark, data_dir, scratch):
+    """A restart loads changed sources only, and clears one that now gives no facts."""
+    src, folder, root = os.path.join(data_dir, "sf0.001"), f"{scratch}/in", f"{scratch}/wh"
+    for name in ("traffic_counts", "weather_log", "local_authorities", "ons_regions"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    counts = spark.read.parquet(f"{src}/traffic_counts.parquet")
+    before = {r["source"]: r["fact_rows"] for r in jobs.resume_build_after_stop(spark, folder, root).collect()}
+    assert all(before.values())
+    undated = F.when(F.col("source") != "Scotland", F.col("count_date")).otherwise("N/A")
+    counts.withColumn("count_date", undated).write.mode("overwrite").parquet(
+        f"{folder}/traffic_counts.parquet"
+    )
+    after = {r["source"]: r["fact_rows"] for r in jobs.resume_build_after_stop(spark, folder, root).collect()}
+    full = jobs.load_traffic_facts(spark, folder)
+    assert after["Scotland"] == 0
+    assert sorted(map(tuple, Warehouse(spark, root).facts().collect()), key=str) == sorted(
+        map(tuple, full.collect()), key=str
+    )
 
 
 def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
