@@ -197,6 +197,11 @@ def fit_quality(features: DataFrame, good_ids: DataFrame, max_sample: int = MAX_
     return net
 
 
+def write_features(docs: DataFrame, path: str) -> DataFrame:
+    with_features(docs).write.mode("errorifexists").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> DataFrame:
     """Score every document of ``docs`` (doc_id, text) for quality, from 0 to 1.
 
@@ -208,8 +213,7 @@ def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> D
     those. Without any good document the score is 0.5 for all. Repeated or NULL
     doc_ids keep their rows; other columns are ignored.
     """
-    with_features(docs).write.mode("errorifexists").parquet(features_path)
-    features = docs.sparkSession.read.parquet(features_path)
+    features = write_features(docs, features_path)
     net = fit_quality(features, good_ids)
     if net is None:
         return features.select("doc_id", F.lit(0.5).alias("score"))
@@ -224,10 +228,23 @@ def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> D
 
 
 def keep_good(docs: DataFrame, good_ids: DataFrame, least: float, features_path: str) -> DataFrame:
-    """``docs`` without those that score below ``least``; rows without doc_id stay."""
-    scored = score_quality(docs, good_ids, features_path)
-    rejected = scored.where(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that score below ``least``.
+
+    Texts are scored where they are read, so no text moves. Without any good document
+    all stay.
+    """
+    net = fit_quality(write_features(docs, features_path), good_ids)
+    if net is None:
+        return docs
+
+    @F.pandas_udf("boolean")
+    def good_enough(texts):
+        import pandas as pd
+
+        rows = np.array([text_features(t) for t in texts]).reshape(-1, len(FEATURES))
+        return pd.Series(net.score(rows) >= least)
+
+    return docs.where(good_enough("text"))
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

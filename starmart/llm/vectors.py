@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD = 16_384  # candidates a task holds at once
+SHARD = 8_192  # candidates a task holds at once
 QUERY_BLOCK = 8_192  # queries a task holds at once
 
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple]
