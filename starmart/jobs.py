@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import build, counts, quality, reports, warehouse_reports, weather
+from starmart.plans import build, counts, delivery, neighbours, quality, reports, warehouse_reports, weather
 from starmart.plans import approx as approx_plans
 from starmart.plans import modelling
 from starmart.plans import events as event_plans
@@ -112,6 +112,11 @@ def weather_effect_on_cycling(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weather_effect_on_cycling(_rows(spark, folder, weather_too=True))
 
 
+def traffic_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Subtotals of the facts over year, road category, vehicle category and weather."""
+    return reports.traffic_cube(_rows(spark, folder, weather_too=True))
+
+
 def weather_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and year, the share of facts that received a weather report."""
     return reports.weather_match_rate(_rows(spark, folder, weather_too=True))
@@ -192,6 +197,11 @@ def peak_hour_per_count_point(spark: SparkSession, folder: str) -> DataFrame:
     return counts.peak_hour_per_count_point(_inputs(spark, folder).traffic_counts)
 
 
+def count_day_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every count day compared with the usual traffic at its count point."""
+    return counts.count_day_deviation(_inputs(spark, folder).traffic_counts)
+
+
 def count_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Count days (point, direction, date) missing some of the standard hours 7-18."""
     return counts.count_day_completeness(_inputs(spark, folder).traffic_counts)
@@ -325,6 +335,16 @@ def nearest_weather_per_count_hour(spark: SparkSession, folder: str) -> DataFram
     ).select("local_authority_ons_code", "count_time", "weather_id", "weather_time", "gap_seconds")
 
 
+def fill_weather_from_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Count hours without a weather report of their own authority in time, with the report
+    of the nearest other authority."""
+    i = _inputs(spark, folder)
+    staged = written(_measurements(spark, folder), "measurements")
+    matched = nearest_weather(count_hours(i.traffic_counts), staged)
+    unmatched = matched.where(F.col("weather_time").isNull())
+    return neighbours.fill_from_neighbours(unmatched, staged, i.traffic_counts)
+
+
 def weather_candidates_within_band(spark: SparkSession, folder: str) -> DataFrame:
     """Every hourly measurement less than five hours from each authority and count hour."""
     i = _inputs(spark, folder)
@@ -422,12 +442,7 @@ def _prepared_warehouse(
     i = _inputs(spark, folder)
     if not wh.exists("facts"):
         build.create_warehouse(wh)
-    build.load_vehicle_dimension(wh)
-    build.load_authority_dimension(wh, i)
-    build.load_road_dimension(wh, i)
-    build.load_time_dimension(wh, i)
-    build.load_weather_dimension(wh, i)
-    build.stage_weather_measurements(wh, i)
+    build.load_dimensions(wh, i)
     return wh, i
 
 
@@ -462,6 +477,27 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_warehouse(spark, folder, root)
 
 
+def quarantine_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the values and lines of the delivered count files that can't be read into a
+    quarantine table, next to the typed rows of the others; return the quarantine."""
+    lines = _inputs(spark, folder).table("delivery_lines")
+    checked = written(delivery.checked_count_lines(lines), "checked-lines")
+    return written(delivery.unreadable_values(checked), "unreadable-values")
+
+
+def refresh_warehouse_with_delivery(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Bring the warehouse under ``root`` up to date with the delivered corrections, new
+    counts and weather reports; return the facts. A new warehouse is loaded first."""
+    wh = Warehouse(spark, root) if root else _warehouse(spark, "refresh")
+    i = _inputs(spark, folder)
+    if not wh.exists("facts"):
+        build.build_warehouse_from(wh, i)
+    delivery.refresh_warehouse(wh, i, i.table("delivery_lines"))
+    return wh.facts()
+
+
 # -- streams ----------------------------------------------------------------------------
 # Each stream job processes everything the input folder holds now and returns the
 # merged result. Results and progress go to the folder ``out``: called with the same

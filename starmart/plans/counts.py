@@ -266,3 +266,35 @@ def vehicle_km_by_region_year(counts: DataFrame, authorities_dim: DataFrame) ->
         F.sum("__used").cast("bigint").alias("rows_used"),
     )
 
+
+
+def count_day_deviation(counts: DataFrame) -> DataFrame:
+    """Every count day of a point against the point's usual traffic.
+
+    The usual flow of a point, direction and hour is the exact median of its motor totals
+    over all dates. A day is compared with the usual flow of the hours it has, so missing
+    hours don't look like low traffic. ``other_days`` tells how many more days the point
+    has. Identical repeated rows count once; rows without a motor total are left out.
+    """
+    slot = ["count_point_id", "direction_of_travel", "hour"]
+    rows = (
+        _distinct_dated_motor(counts)
+        .where(F.col("motor_total").isNotNull())
+        .select(*slot, "date", "motor_total")
+    )
+    # Totals are counted per value before they move, so a busy slot is no large group.
+    usual = rows.groupBy(*slot).agg(F.median("motor_total").alias("usual"))
+    usual = usual.select("usual", *[F.col(c).alias(f"__{c}") for c in slot])
+    days = (
+        rows.join(usual, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in slot])
+        .groupBy("count_point_id", "date")
+        .agg(F.sum("motor_total").alias("motor_vehicles"), F.sum("usual").alias("usual_vehicles"))
+    )
+    return days.select(
+        "count_point_id",
+        "date",
+        "motor_vehicles",
+        "usual_vehicles",
+        F.try_divide(F.col("motor_vehicles").cast("double"), "usual_vehicles").alias("ratio"),
+        (F.count(F.lit(1)).over(Window.partitionBy("count_point_id")) - 1).alias("other_days"),
+    )

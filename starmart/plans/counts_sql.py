@@ -207,3 +207,18 @@ MEAN_BY_ROAD_AND_VEHICLE_CATEGORY_SQL = f"""
 SELECT road_category, {", ".join(_category_mean(c) for c in CATEGORIES)}
 FROM traffic_counts GROUP BY road_category
 """
+
+COUNT_DAY_DEVIATION_SQL = DISTINCT_CTES + """
+, r AS (
+  SELECT *, median(motor) OVER (PARTITION BY count_point_id, direction_of_travel, hour) AS usual
+  FROM uvalid WHERE motor IS NOT NULL
+),
+days AS (
+  SELECT count_point_id, cdate AS date, CAST(sum(motor) AS BIGINT) AS motor_vehicles,
+    CAST(sum(usual) AS DOUBLE) AS usual_vehicles
+  FROM r GROUP BY count_point_id, cdate
+)
+SELECT *, motor_vehicles / nullif(usual_vehicles, 0) AS ratio,
+  count(*) OVER (PARTITION BY count_point_id) - 1 AS other_days
+FROM days
+"""

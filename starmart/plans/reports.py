@@ -322,3 +322,23 @@ def mean_by_road_and_vehicle_category(counts: DataFrame) -> DataFrame:
         .agg(mean_per_fact())
         .select("road_category", *[F.col(c).cast("double").alias(c) for c in CATEGORIES])
     )
+
+
+def traffic_cube(rows: DataFrame) -> DataFrame:
+    """Facts, vehicles and mean count over every combination of year, road category,
+    vehicle category and weather description, down to the grand total.
+
+    A dimension that is summed over is NULL. ``by_weather`` tells facts without weather
+    (true) from totals over all weather (false). The count rows are summed per finest
+    combination first; only these sums are repeated for the sixteen groupings.
+    """
+    finest = per_type_totals(rows, ["year", "road_category", "description"])
+    return (
+        finest.cube("year", "road_category", "category", "description")
+        .agg(
+            (F.grouping("description") == 0).alias("by_weather"),
+            F.sum("facts").alias("facts"),
+            F.sum("total").alias("vehicles"),
+            mean_per_fact().alias("mean_vehicles"),
+        )
+    )

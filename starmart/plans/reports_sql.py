@@ -156,3 +156,10 @@ SELECT region_name, category, vehicles,
        THEN vehicles / sum(vehicles) OVER (PARTITION BY region_name) END AS share
 FROM per_cat
 """
+
+TRAFFIC_CUBE_SQL = ALL_CTES + """
+SELECT year, road_category, category, description, grouping(description) = 0 AS by_weather,
+  count(*) AS facts, CAST(sum(vehicle_count) AS BIGINT) AS vehicles,
+  CAST(sum(vehicle_count) AS DOUBLE) / nullif(count(vehicle_count), 0) AS mean_vehicles
+FROM facts GROUP BY CUBE (year, road_category, category, description) HAVING count(*) > 0
+"""

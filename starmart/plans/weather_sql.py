@@ -97,3 +97,30 @@ FROM pairs p LEFT JOIN measurements m
  AND abs(epoch(p.count_time) - epoch(m.time)) < 18000
 """
 
+
+FILL_WEATHER_FROM_NEIGHBOURS_SQL = ALL_CTES + """
+, positions AS (
+  SELECT local_authority_ons_code AS code, avg(easting) AS x, avg(northing) AS y
+  FROM (SELECT DISTINCT local_authority_ons_code, count_point_id, easting, northing
+        FROM traffic_counts WHERE local_authority_ons_code IS NOT NULL)
+  GROUP BY ALL HAVING x IS NOT NULL AND y IS NOT NULL
+),
+unmatched AS (
+  SELECT local_authority_ons_code AS own_code, count_time FROM nearest WHERE weather_time IS NULL
+),
+found AS (
+  SELECT u.*, p.code, sqrt((p.x - o.x) * (p.x - o.x) + (p.y - o.y) * (p.y - o.y)) AS distance_m,
+    m.time, CAST(abs(epoch(u.count_time) - epoch(m.time)) AS BIGINT) AS gap, m.description
+  FROM unmatched u JOIN positions o ON o.code = u.own_code
+  JOIN measurements m ON abs(epoch(u.count_time) - epoch(m.time)) < 18000
+    AND m.local_authority_ons_code <> u.own_code
+  JOIN positions p ON p.code = m.local_authority_ons_code
+),
+closest AS (
+  SELECT * FROM found
+  QUALIFY row_number() OVER (PARTITION BY own_code, count_time
+                             ORDER BY distance_m, code, gap, time) = 1
+)
+SELECT u.own_code, u.count_time, b.code, b.distance_m, b.time, b.gap, b.description
+FROM unmatched u LEFT JOIN closest b USING (own_code, count_time)
+"""

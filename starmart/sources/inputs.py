@@ -74,6 +74,31 @@ class Inputs:
         return self.table("events")
 
 
+@dataclass(frozen=True)
+class TableInputs:
+    """The four input tables, from wherever they were read."""
+
+    traffic_counts: DataFrame
+    weather_log: DataFrame
+    local_authorities: DataFrame
+    ons_regions: DataFrame
+
+
+# How delivered CSV files are read: quotes are doubled inside quoted fields, which may hold
+# line breaks; white space counts; an empty field is NULL and a quoted empty one a text.
+CSV_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# The column with the text of a record that can't be read as declared.
+UNREADABLE = "unreadable"
+
 # Column layout of a regional count file: 28 typed fields addressed by position,
 # the eleven counts at positions 17-27. The names of positions 0-16 are the ones
 # the warehouse uses; files may carry other header names.
@@ -87,19 +112,23 @@ def read_count_csv(
 
     Columns are bound by position to a declared schema (no inference pass), the
     header line is skipped, and each row is tagged with the source it came from.
-    All sources are read in one scan of their files.
+    All sources are read in one scan of their files. ``unreadable`` holds the text of a
+    record with a number that can't be read or a wrong number of fields, else NULL; read
+    all columns together with it, since only columns that are read are checked.
+
+    Fields may hold line breaks, so a file is read by one task: deliver large sources as a
+    folder ``mainData<Source>.csv`` of part files.
     """
     paths = [os.path.join(folder, f"mainData{s}.csv") for s in sources]
     df = (
-        spark.read.schema(COUNT_FILE_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
+        spark.read.schema(T.StructType([*COUNT_FILE_SCHEMA.fields, T.StructField(UNREADABLE, T.StringType())]))
+        .options(**CSV_OPTIONS, columnNameOfCorruptRecord=UNREADABLE)
         .csv(paths)
     )
     # The source is in the name of the file, or of the folder of part files.
     file_source = F.regexp_extract(F.input_file_name(), r"mainData([^/]+?)\.csv(?:/[^/]*)?$", 1)
     return df.withColumn("source", file_source).select(
-        *[f.name for f in TRAFFIC_COUNTS_SCHEMA.fields]
+        *[f.name for f in TRAFFIC_COUNTS_SCHEMA.fields], UNREADABLE
     )
 
 
@@ -125,7 +154,7 @@ def _read_regional_csv(
     the declared columns and each row tagged with its source."""
     file_schema = T.StructType([f for f in schema.fields if f.name != "source"])
     paths = [os.path.join(folder, f"{prefix}{s}.csv") for s in sources]
-    df = spark.read.schema(file_schema).option("header", True).csv(paths)
+    df = spark.read.schema(file_schema).options(**CSV_OPTIONS).csv(paths)
     file_source = F.regexp_extract(
         F.input_file_name(), prefix + r"([^/]+?)\.csv(?:/[^/]*)?$", 1
     )
@@ -144,9 +173,14 @@ class DeliveryInputs:
     sources: tuple[str, ...] = SOURCES
 
     @property
-    def traffic_counts(self) -> DataFrame:
+    def count_records(self) -> DataFrame:
+        """All count records, with the text of those that can't be read."""
         return read_count_csv(self.spark, self.folder, self.sources)
 
+    @property
+    def traffic_counts(self) -> DataFrame:
+        return self.count_records.drop(UNREADABLE)
+
     @property
     def weather_log(self) -> DataFrame:
         return read_weather_text(self.spark, os.path.join(self.folder, "weather.txt"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("traffic_counts", "weather_log", "local_authorities", "ons_regions", "events")
+INPUT_TABLES = ("traffic_counts", "weather_log", "local_authorities", "ons_regions", "events", "delivery_lines")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -12,6 +12,7 @@ from starmart import jobs
 from starmart.plans import (
     build_sql,
     counts_sql,
+    delivery_sql,
     events_sql,
     quality_sql,
     reports_sql,
@@ -177,6 +178,20 @@ CASES = {
         jobs.warehouse_key_integrity,
         build_sql.WAREHOUSE_KEY_INTEGRITY_SQL,
     ),
+    "traffic_cube": (jobs.traffic_cube, reports_sql.TRAFFIC_CUBE_SQL),
+    "count_day_deviation": (jobs.count_day_deviation, counts_sql.COUNT_DAY_DEVIATION_SQL),
+    "fill_weather_from_neighbours": (
+        jobs.fill_weather_from_neighbours,
+        weather_sql.FILL_WEATHER_FROM_NEIGHBOURS_SQL,
+    ),
+    "quarantine_delivery_lines": (
+        jobs.quarantine_delivery_lines,
+        delivery_sql.QUARANTINE_DELIVERY_LINES_SQL,
+    ),
+    "refresh_warehouse_with_delivery": (
+        jobs.refresh_warehouse_with_delivery,
+        delivery_sql.REFRESH_WAREHOUSE_WITH_DELIVERY_SQL,
+    ),
     "stream_weather_measurements": (
         jobs.stream_weather_measurements,
         stream_weather_sql.STREAM_WEATHER_MEASUREMENTS_SQL,
