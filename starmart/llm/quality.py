@@ -175,8 +175,16 @@ def fit_network(
 
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """Up to ``limit`` feature rows, chosen by a hash of doc_id."""
-    picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("features").collect()
+    """Up to ``limit`` feature rows: those with the lowest hashes of doc_id.
+
+    Hashes are spread evenly, so rows above the level that about ``limit`` rows lie below
+    are left out where they are read. Few rows are then sorted, however many there are.
+    """
+    total, order = rows.count(), F.xxhash64("doc_id")
+    enough = 1.1 * limit + 200
+    if total > enough:
+        rows = rows.where(order < int(2**64 * enough / total) - 2**63)
+    picked = rows.orderBy(order, "doc_id").limit(limit).select("features").collect()
     return np.array([r[0] for r in picked], float).reshape(-1, len(FEATURES))
 
 
