@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -131,20 +130,13 @@ def _terms(word: str) -> list[str]:
 def sample_labelled(docs: DataFrame, labelled: DataFrame, path: str) -> DataFrame:
     """Distinct words and label of about :data:`MAX_SAMPLE` labelled documents.
 
-    They are chosen by a hash of doc_id. Of copies, which would make any rare word
-    look telling, one counts: those that share the least hash of their words. The
-    sample is bounded, so its ids are sent to all tasks and texts don't move.
+    They are chosen by a hash of doc_id. Copies would make any rare word look telling,
+    so of documents with the same words and label one counts. The sample is bounded, so
+    its ids are sent to all tasks and texts don't move.
     """
 
     def words_of(batch: dict[str, list]) -> dict[str, list]:
-        words = [sorted(distinct_words(t)) for t in batch["text"]]
-        return {
-            "words": words, "toxic": batch["toxic"],
-            "least": [
-                min((zlib.crc32(w.encode("utf-8", "replace")) for w in ws), default=0)
-                for ws in words
-            ],
-        }
+        return {"words": [sorted(distinct_words(t)) for t in batch["text"]], "toxic": batch["toxic"]}
 
     labelled = labelled.where(F.col("toxic").isin(0, 1)).dropDuplicates(["doc_id"])
     parts = 1_000_000
@@ -154,8 +146,8 @@ def sample_labelled(docs: DataFrame, labelled: DataFrame, path: str) -> DataFram
         docs.select("doc_id", "text").join(
             F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int"))), "doc_id"
         ),
-        ["text", "toxic"], words_of, "words array<string>, toxic int, least bigint",
-    ).dropDuplicates(["least", "toxic"]).write.parquet(path)
+        ["text", "toxic"], words_of, "words array<string>, toxic int",
+    ).dropDuplicates(["words", "toxic"]).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
