@@ -6,85 +6,77 @@ has earned j blocks and is due when it has earned j + 1. Of the released blocks
 one with the earliest deadline goes next, which meets all deadlines, so at any point
 a source is less than one block away from its target.
 
-Shares are rounded to parts of a fixed period, so the order of one period is worked
-out once and repeats, and a block's place follows from its number alone. When a source
-runs out, the others go on in the proportions they had. All documents are placed.
+When a source runs out, the others go on in the proportions they had, and their
+releases and deadlines allow for it. All documents are placed.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PERIOD = 1000  # slots after which the order repeats; also the precision of a share
+from starmart.session import written
+
 BLOCK_DOCS = 256
 MAX_SOURCES = 100  # sources with a weight of their own; the others share one
+ROUNDING = 1e-6  # of a slot, for times that are whole slots but for rounding
+
 
+def order_blocks(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slot after slot, the source whose block goes there and the block's number.
 
-def slots_per_period(weights: dict[str | None, float]) -> dict[str | None, int]:
-    """Whole slots for each source, at least one, :data:`PERIOD` in total."""
-    total = sum(weights.values())
-    ideal = {s: w / total * PERIOD for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in ideal.items()}
-    by_rest = sorted(ideal, key=lambda s: (slots[s] - ideal[s], str(s)))
-    while (spare := PERIOD - sum(slots.values())) > 0:
-        for s in by_rest[:spare]:
-            slots[s] += 1
-    while sum(slots.values()) > PERIOD:
-        slots[max(slots, key=lambda s: (slots[s] - ideal[s]) if slots[s] > 1 else -1)] -= 1
-    return slots
-
-
-def schedule_period(slots: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots each source gets in one period, earliest deadline first."""
-    names = list(slots)
-    coming = [(0, i, 0) for i in range(len(names))]
-    released: list[tuple[int, int, int]] = []
-    places: dict[str | None, list[int]] = {s: [] for s in names}
-    for slot in range(PERIOD):
-        while coming and coming[0][0] <= slot:
-            _, i, j = heapq.heappop(coming)
-            heapq.heappush(released, (-(-(j + 1) * PERIOD // slots[names[i]]), i, j))
-        _, i, j = heapq.heappop(released)
-        places[names[i]].append(slot)
-        if j + 1 < slots[names[i]]:
-            heapq.heappush(coming, ((j + 1) * PERIOD // slots[names[i]], i, j + 1))
-    return places
-
-
-@dataclass
-class Stretch:
-    """Blocks of one source between two points where a source runs out."""
-
-    source: str | None
-    first_block: int
-    blocks: int
-    first_slot: int
-    places: list[int]
-
-
-def plan_mix(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[Stretch]:
-    """The places of all blocks, in at most one stretch per pair of sources."""
-    done = dict.fromkeys(blocks, 0)
-    plan, slot = [], 0
-    while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        places = schedule_period(slots_per_period({s: weights[s] for s in left}))
-        last = min(
-            (n - 1) // len(places[s]) * PERIOD + places[s][(n - 1) % len(places[s])]
-            for s, n in left.items()
+    ``blocks`` and ``weights`` have a positive number for each source.
+    """
+    # With weights as speeds, a source has earned j blocks at the time j / weight.
+    ends = blocks / weights
+    by_end = np.argsort(ends)
+    ends = ends[by_end]
+    run_out = np.r_[0, np.cumsum(blocks[by_end])]
+    speed = np.r_[np.cumsum(weights[by_end][::-1])[::-1], 0]
+
+    def slots_at(time: np.ndarray) -> np.ndarray:
+        """Blocks that all sources have earned together."""
+        gone = np.searchsorted(ends, time)
+        return run_out[gone] + speed[gone] * time
+
+    total = int(blocks.sum())
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    number = np.arange(total) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(slots_at(number / weights[source]) + ROUNDING)
+    due = np.ceil(slots_at((number + 1) / weights[source]) - ROUNDING).astype(np.int64)
+    coming = np.argsort(release, kind="stable")
+    slots = np.arange(total)
+    released = np.maximum(np.searchsorted(release[coming], slots, "right"), slots + 1)
+    keys = due[coming] * total + coming
+    order, waiting, at = np.empty(total, np.int64), [], 0
+    for slot in range(total):
+        for key in keys[at : released[slot]].tolist():
+            heapq.heappush(waiting, key)
+        at = released[slot]
+        order[slot] = heapq.heappop(waiting) % total
+    return source[order], number[order]
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per block of all sources: pool, mix_block, mix_slot."""
+    if not (rows := list(batches)):
+        return
+    table = pa.Table.from_batches(rows).combine_chunks()
+    source, number = order_blocks(table["pool_blocks"].to_numpy(), table["weight"].to_numpy())
+    for at in range(0, len(source), 100_000):
+        part = slice(at, at + 100_000)
+        yield pa.RecordBatch.from_arrays(
+            [
+                table["pool"].take(pa.array(source[part])).combine_chunks(),
+                pa.array(number[part]), pa.array(np.arange(at, at + len(source[part]))),
+            ],
+            names=["pool", "mix_block", "mix_slot"],
         )
-        for s in left:
-            taken = (last + 1) // PERIOD * len(places[s]) + sum(
-                p < (last + 1) % PERIOD for p in places[s]
-            )
-            if taken:
-                plan.append(Stretch(s, done[s], taken, slot, places[s]))
-                done[s] += taken
-        slot += last + 1
-    return plan
 
 
 def mix_sources(
@@ -102,61 +94,40 @@ def mix_sources(
     All rows and columns stay; repeated rows share a block. Columns named mix_block or
     mix_slot are replaced.
     """
-    spark = docs.sparkSession
-    sizes = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     if weights is None:
-        named = sizes.where("source is not null").orderBy(F.desc("n"), "source").limit(MAX_SOURCES)
+        sizes = docs.where("source is not null").groupBy("source").count()
+        named = [r[0] for r in sizes.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()]
     else:
-        named = sizes.where(F.col("source").isin([s for s, w in weights.items() if w > 0]))
-    counts = {r["source"]: r["n"] for r in named.collect()}
-    others = (sizes.agg(F.sum("n")).first()[0] or 0) - sum(counts.values())
-    shares = (
-        {s: float(n) ** power for s, n in counts.items()}
-        if weights is None else {s: weights[s] for s in counts}
+        named = [s for s, w in weights.items() if w > 0]
+    pool = F.when(F.col("source").isin(named), F.col("source"))
+    sizes = docs.groupBy(pool.alias("pool")).agg(F.count(F.lit(1)).alias("n"))
+    if weights is None:
+        weight = F.pow("n", F.lit(float(power)))
+    else:
+        present = [r[0] for r in sizes.where("pool is not null").select("pool").collect()]
+        weight = F.lit(float(min((weights[s] for s in present), default=1.0)))
+        for s in present:
+            weight = F.when(F.col("pool") == s, float(weights[s])).otherwise(weight)
+    sizes = written(
+        sizes.select("pool", F.ceil(F.col("n") / BLOCK_DOCS).alias("pool_blocks"), weight.alias("weight")),
+        "mix-sources",
     )
-    if others:
-        counts[None] = others
-        shares[None] = float(others) ** power if weights is None else min(shares.values(), default=1.0)
-    blocks = {s: -(-n // BLOCK_DOCS) for s, n in counts.items()}
-    plan = spark.createDataFrame(
-        [
-            (s.source, blocks[s.source], s.first_block, s.first_block + s.blocks, s.first_slot, s.places)
-            for s in plan_mix(blocks, shares)
-        ],
-        "pool string, pool_blocks bigint, first_block bigint, end_block bigint, first_slot bigint, "
-        "places array<int>",
+    # One task works out the order of the blocks; it reads a row per source.
+    places = written(
+        sizes.coalesce(1).mapInArrow(_place, "pool string, mix_block bigint, mix_slot bigint"),
+        "mix-places",
     )
-    pool = F.when(F.col("source").isin([s for s in counts if s is not None]), F.col("source"))
-    totals = F.broadcast(plan.select("pool", "pool_blocks").distinct())
     docs = docs.drop("mix_block", "mix_slot")
-    # Plan tables have a row per source and stretch: at most MAX_SOURCES squared.
-    return (
+    in_pool = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("pool_blocks"))
+    blocks = (
         docs.withColumn("__pool", pool)
-        .join(totals, F.col("__pool").eqNullSafe(totals["pool"]))
-        .withColumn("mix_block", _block(F.col("pool_blocks")))
-        .drop("pool", "pool_blocks")
-        .join(
-            F.broadcast(plan.drop("pool_blocks")),
-            F.col("__pool").eqNullSafe(F.col("pool"))
-            & (F.col("mix_block") >= F.col("first_block"))
-            & (F.col("mix_block") < F.col("end_block")),
-        )
-        .withColumn("mix_slot", _slot())
-        .select(*docs.columns, "mix_block", "mix_slot")
-    )
-
-
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit("block")), blocks)
-
-
-def _slot() -> Column:
-    at = F.col("mix_block") - F.col("first_block")
-    size = F.size("places")
-    return (
-        F.col("first_slot") + F.floor(at / size) * PERIOD
-        + F.element_at("places", (at % size + 1).cast("int"))
+        .join(sizes, F.col("__pool").eqNullSafe(F.col("pool")))
+        .withColumn("__block", in_pool)
+        .drop("pool", "pool_blocks", "weight")
     )
+    return blocks.join(
+        places, F.col("__pool").eqNullSafe(F.col("pool")) & (F.col("__block") == F.col("mix_block"))
+    ).select(*docs.columns, "mix_block", "mix_slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
