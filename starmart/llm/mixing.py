@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from starmart.session import written
 
 BLOCK_DOCS = 256
-MAX_SOURCES = 100  # sources with a weight of their own; the others share one
 ROUNDING = 1e-6  # of a slot, for times that are whole slots but for rounding
 
 
@@ -84,22 +83,18 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``mix_block`` and ``mix_slot``, its block's place in the mix.
 
-    ``weights`` names target weights by source. Without it, the :data:`MAX_SOURCES`
-    largest sources are weighted by their size to the ``power``, which raises small
-    sources. All other sources, and rows without one, share the weight of one pool: what
-    is due to a source of their joint size, or the least weight given. A document's
-    block is drawn from a hash of its doc_id, so a block holds about
+    ``weights`` names target weights by source; all sources without one share the least
+    weight given. Without ``weights``, every source is weighted by its size to the
+    ``power``, which raises small sources. Rows without a source count as one source. A
+    document's block is drawn from a hash of its doc_id, so a block holds about
     :data:`BLOCK_DOCS` documents and a source of any size needs no sorting.
 
     All rows and columns stay; repeated rows share a block. Columns named mix_block or
     mix_slot are replaced.
     """
-    if weights is None:
-        sizes = docs.where("source is not null").groupBy("source").count()
-        named = [r[0] for r in sizes.orderBy(F.desc("count"), "source").limit(MAX_SOURCES).collect()]
-    else:
-        named = [s for s, w in weights.items() if w > 0]
-    pool = F.when(F.col("source").isin(named), F.col("source"))
+    pool = F.col("source")
+    if weights is not None:
+        pool = F.when(pool.isin([s for s, w in weights.items() if w > 0]), pool)
     sizes = docs.groupBy(pool.alias("pool")).agg(F.count(F.lit(1)).alias("n"))
     if weights is None:
         weight = F.pow("n", F.lit(float(power)))
@@ -118,16 +113,18 @@ def mix_sources(
         "mix-places",
     )
     docs = docs.drop("mix_block", "mix_slot")
-    in_pool = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("pool_blocks"))
-    blocks = (
+    sizes = sizes.select(F.col("pool").alias("__sized"), F.col("pool_blocks").alias("__blocks"))
+    places = places.withColumnRenamed("pool", "__placed")
+    return (
         docs.withColumn("__pool", pool)
-        .join(sizes, F.col("__pool").eqNullSafe(F.col("pool")))
-        .withColumn("__block", in_pool)
-        .drop("pool", "pool_blocks", "weight")
+        .join(sizes, F.col("__pool").eqNullSafe(F.col("__sized")))
+        .withColumn("__block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("__blocks")))
+        .join(
+            places,
+            F.col("__pool").eqNullSafe(F.col("__placed")) & (F.col("__block") == F.col("mix_block")),
+        )
+        .select(*docs.columns, "mix_block", "mix_slot")
     )
-    return blocks.join(
-        places, F.col("__pool").eqNullSafe(F.col("pool")) & (F.col("__block") == F.col("mix_block"))
-    ).select(*docs.columns, "mix_block", "mix_slot")
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
