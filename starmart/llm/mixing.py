@@ -128,7 +128,10 @@ def mix_sources(
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """``docs`` in the order of the mix: file after file, and within each file."""
-    mixed = mix_sources(docs)
+    """Rows of :func:`mix_sources` in the order of the mix: task after task, and within each.
+
+    Files are not read in the order they were written in, so rows that were written in
+    between have to be put in order again.
+    """
     order = ["mix_slot", F.xxhash64("doc_id")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order)
