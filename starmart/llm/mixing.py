@@ -65,7 +65,7 @@ def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block of all sources: pool, mix_block, mix_slot."""
     if not (rows := list(batches)):
         return
-    table = pa.Table.from_batches(rows).combine_chunks()
+    table = pa.Table.from_batches(rows).sort_by("pool").combine_chunks()  # the same mix every time
     source, number = order_blocks(table["pool_blocks"].to_numpy(), table["weight"].to_numpy())
     for at in range(0, len(source), 100_000):
         part = slice(at, at + 100_000)
