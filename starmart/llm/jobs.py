@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (
     credentials,
+    exact_duplicates,
     mixing,
     near_duplicates,
     packing,
@@ -65,6 +66,16 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_exact_duplicates(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every document with the one that stays of its equal texts. With the folder ``out``
+    of an earlier call, only documents that have arrived since are read."""
+    out = out or new_run_folder(spark, "exact-duplicates")
+    exact_duplicates.take_new_documents(spark, folder, "documents", out)
+    return exact_duplicates.duplicate_groups(spark, folder, "documents", out).withColumnRenamed(
+        "digest", "text_sha256"
+    )
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt without every fourth label."""
     held_out = quality.in_fold(F.col("doc_id"), 4, 2)

@@ -1,4 +1,5 @@
-"""Running a Python function over texts in Arrow batches."""
+"""Help for operators on documents: Python functions over texts in Arrow batches, and
+parts of a table by doc_id that leave most texts in place."""
 
 from __future__ import annotations
 
@@ -6,8 +7,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ID_BITS = 1 << 25  # 4 MB
+MAP_BITS = 1 << 15  # bits in one of Spark's bitmaps
+
 
 def map_texts(
     docs: DataFrame, columns: list[str], process: Callable[[dict[str, list]], dict[str, list]],
@@ -32,3 +37,31 @@ def map_texts(
                 )
 
     return docs.select(*columns).mapInArrow(run, fields)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` as two parts: rows whose doc_id is not in ``ids``, and all others with a
+    few more. Both have the columns of ``docs``; ``ids`` needs a column ``doc_id``.
+
+    Hashed ids are marked in a map of :data:`ID_BITS` bits, which every task gets. The
+    first part needs no join with ``ids``, so its texts stay where they are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    bit = place % MAP_BITS
+    number, bits = free_name(docs, "map_number"), free_name(docs, "map_bits")
+    marks = ids.groupBy(F.floor(place / MAP_BITS).alias(number)).agg(
+        F.bitmap_construct_agg(bit).alias(bits)
+    )
+    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    joined = docs.withColumn(number, F.floor(place / MAP_BITS)).join(F.broadcast(marks), number, "left")
+    columns = [f"`{c}`" for c in docs.columns]
+    return joined.where(~marked).select(*columns), joined.where(marked).select(*columns)
