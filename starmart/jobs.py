@@ -459,6 +459,7 @@ def append_facts_for_source(
     """Append one source's facts to the fact table; returns the appended facts."""
     wh, i = _prepared_warehouse(spark, folder, "append")
     build.append_facts_for_source(wh, i, source)
+    wh.drop(build.STAGING)
     return wh.read("facts").where(F.col("source") == source).drop("source")
 
 
@@ -468,6 +469,7 @@ def resume_build_after_stop(spark: SparkSession, folder: str, root: str | None =
     inputs have changed. Returns the facts per source."""
     wh, i = _prepared_warehouse(spark, folder, "resume", root)
     build.resume_fact_load(wh, i)
+    wh.drop(build.STAGING)
     return build.facts_per_source(wh, i)
 
 

@@ -91,21 +91,21 @@ def dated_rows(counts: DataFrame) -> DataFrame:
     )
 
 
+def with_calendar(times: DataFrame) -> DataFrame:
+    """(year, date, hour) rows with the calendar fields of the time dimension."""
+    return times.select(
+        "year",
+        F.month("date").alias("month"),
+        "date",
+        "hour",
+        F.quarter("date").alias("quarter"),
+        F.date_format("date", "E").alias("week_day"),
+    )
+
+
 def time_keys(counts: DataFrame) -> DataFrame:
     """Distinct observed (year, date, hour) with calendar fields, no ids."""
-    return (
-        dated_rows(counts)
-        .select("year", "date", "hour")
-        .distinct()
-        .select(
-            "year",
-            F.month("date").alias("month"),
-            "date",
-            "hour",
-            F.quarter("date").alias("quarter"),
-            F.date_format("date", "E").alias("week_day"),
-        )
-    )
+    return with_calendar(dated_rows(counts).select("year", "date", "hour").distinct())
 
 
 def time_dimension(counts: DataFrame) -> DataFrame:

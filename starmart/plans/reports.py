@@ -20,12 +20,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import count_hour_time, leading_iso_date, valid_hour
 from starmart.operators.ranking import top_per_group
 from starmart.operators.reshape import mean_of
-from starmart.plans.dimensions import road_keys, time_keys
+from starmart.plans.dimensions import with_calendar
 from starmart.plans.facts import (
     CODE,
-    count_hours,
     enriched_rows,
     mean_per_fact,
     nearest_weather,
@@ -52,17 +52,52 @@ def report_rows(counts: DataFrame, log: DataFrame | None = None) -> DataFrame:
     ``description`` of the nearest weather report (NULL when none). Surrogate
     ids are not needed by any report, so none are computed here.
     """
+    roads, times, hours = _key_tables(counts)
     lookup = None
     if log is not None:
         chosen = chosen_descriptions(log)
-        lookup = nearest_weather(count_hours(counts), chosen, columns=("description",)).select(
+        lookup = nearest_weather(hours, chosen, columns=("description",)).select(
             CODE, "count_time", "description"
         )
-    # Far fewer rows than counts: once their size is known, the counts need not move.
-    roads, times = written(road_keys(counts), "roads"), written(time_keys(counts), "times")
     return enriched_rows(counts, roads, times, lookup)
 
 
+def _key_tables(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct roads, times and (authority, count hour) pairs of the count rows.
+
+    All three come from one pass over the rows and are written, so the joins that follow
+    know how small they are.
+    """
+    dated = F.col("date").isNotNull() & valid_hour("hour")
+    kinds = {
+        "road": (F.lit(True), ["road_name", "road_category", "road_type"]),
+        "time": (dated, ["year", "date", "hour"]),
+        "hour": (dated & F.col(CODE).isNotNull(), [CODE, "date", "hour"]),
+    }
+    types = dict(counts.select("road_name", "road_category", "road_type", "year", "hour", CODE).dtypes)
+    types["date"] = "date"
+    keys = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    applies,
+                    F.struct(
+                        F.lit(kind).alias("kind"),
+                        *[(F.col(c) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+                    ),
+                )
+                for kind, (applies, columns) in kinds.items()
+            ]
+        )
+    )
+    rows = counts.withColumn("date", leading_iso_date("count_date"))
+    found = written(rows.select(F.inline(keys)).distinct(), "row-keys")
+    roads, times, hours = [
+        found.where(F.col("kind") == kind).select(*columns) for kind, (_, columns) in kinds.items()
+    ]
+    return roads, with_calendar(times), hours.select(CODE, count_hour_time("date", "hour").alias("count_time"))
+
+
 def _types(category: str | None = None, vtype: str | None = None) -> list[str]:
     return [
         v[1]

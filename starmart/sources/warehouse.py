@@ -8,6 +8,10 @@ The fact table is stored partitioned by the source of its count rows
 (``facts/source=<Source>``), so one source can be appended, replaced or
 resumed without touching the others. Its public columns stay those of the
 warehouse schema; the ``source`` column is available to jobs that need it.
+
+The staging table of a load lies outside the warehouse, in a folder of its own for every
+:class:`Warehouse` object. A load that was stopped therefore leaves none behind in the
+warehouse, and the one that goes on stages its own.
 """
 
 from __future__ import annotations
@@ -18,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.schema import FACTS_SCHEMA, MEASUREMENTS_SCHEMA, WAREHOUSE_SCHEMAS
+from starmart.session import new_run_folder
+
+STAGING = "weather_measurements"
 
 _SCHEMAS: dict[str, T.StructType] = dict(WAREHOUSE_SCHEMAS)
-_SCHEMAS["weather_measurements"] = MEASUREMENTS_SCHEMA
+_SCHEMAS[STAGING] = MEASUREMENTS_SCHEMA
 
 FACTS_PARTITION = "source"
 
@@ -32,8 +39,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: set[str] = set()
+        self._staging: str | None = None
 
     def path(self, name: str) -> str:
+        if name == STAGING:
+            self._staging = self._staging or new_run_folder(self.spark, "staging")
+            return f"{self._staging}/{name}"
         return f"{self.root}/{name}"
 
     # -- file system -------------------------------------------------------
@@ -116,7 +127,7 @@ class Warehouse:
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every existing table as a temporary view for SQL."""
-        for name in list(WAREHOUSE_SCHEMAS) + ["weather_measurements"]:
+        for name in list(WAREHOUSE_SCHEMAS) + [STAGING]:
             if self.exists(name):
                 df = self.facts() if name == "facts" else self.read(name)
                 df.createOrReplaceTempView(prefix + name)
@@ -128,7 +139,7 @@ class Warehouse:
         same name are replaced; the data stays where it is. Returns the names."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         names = []
-        for name in list(WAREHOUSE_SCHEMAS) + ["weather_measurements"]:
+        for name in list(WAREHOUSE_SCHEMAS) + [STAGING]:
             if not self.exists(name):
                 continue
             table = f"`{database}`.`{name}`"

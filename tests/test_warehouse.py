@@ -140,6 +140,44 @@ def test_changed_delivery_leaves_no_stale_facts(spark, data_dir, scratch):
     )
 
 
+def test_source_that_left_a_full_build_leaves_no_facts(spark, data_dir, scratch):
+    src, folder, root = os.path.join(data_dir, "sf0.001"), f"{scratch}/in", f"{scratch}/wh"
+    for name in ("weather_log", "local_authorities", "ons_regions"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    counts = spark.read.parquet(f"{src}/traffic_counts.parquet").where("source != 'Scotland'")
+    counts.write.parquet(f"{folder}/traffic_counts.parquet")
+    build.build_warehouse(spark, src, root)
+    jobs.resume_build_after_stop(spark, folder, root)
+    found = Warehouse(spark, root).facts()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        map(tuple, jobs.load_traffic_facts(spark, folder).collect()), key=str
+    )
+
+
+def test_stopped_load_leaves_no_staging_table(spark, data_dir, scratch):
+    folder, root = os.path.join(data_dir, "sf0.001"), f"{scratch}/wh"
+    inputs, stopped = Inputs(spark, folder), Warehouse(spark, root)
+    build.create_warehouse(stopped)
+    build.load_dimensions(stopped, inputs)
+    build.resume_fact_load(stopped, inputs, stop_after=1)
+    jobs.refresh_warehouse_with_delivery(spark, folder, root)
+    assert build.STAGING not in os.listdir(root)
+    assert not Warehouse(spark, root).exists(build.STAGING)
+
+
+def test_append_keeps_the_rows_that_are_there(spark, data_dir, scratch):
+    inputs = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    wh = Warehouse(spark, f"{scratch}/wh")
+    build.create_warehouse(wh)
+    build.load_dimensions(wh, inputs)
+    expected: list[tuple] = []
+    for source in ("NorthEngland", "Scotland", "Scotland"):
+        facts = build.fact_rows(wh, inputs.traffic_counts.where(F.col("source") == source))
+        expected += map(tuple, facts.drop("source").collect())
+        build.append_facts_for_source(wh, inputs, source)
+        assert sorted(map(tuple, wh.facts().collect()), key=str) == sorted(expected, key=str)
+
+
 def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     inputs = Inputs(spark, folder)
