@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import build, counts, delivery, neighbours, quality, reports, warehouse_reports, weather
+from starmart.plans import (
+    build, counts, delivery, neighbours, points, quality, reports, warehouse_reports, weather,
+)
 from starmart.plans import approx as approx_plans
 from starmart.plans import modelling
 from starmart.plans import events as event_plans
@@ -213,6 +215,31 @@ def count_point_registry(spark: SparkSession, folder: str) -> DataFrame:
     return counts.count_point_registry(_inputs(spark, folder).traffic_counts)
 
 
+def road_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the versions of every count point's road and authority as a warehouse table, and
+    next to it each count row with its version; return the versions."""
+    wh, rows = _warehouse(spark, "road-history"), _inputs(spark, folder).traffic_counts
+    wh.write("road_history", points.road_history(rows))
+    history = wh.read("road_history")
+    wh.write("versioned_counts", points.with_version(rows, history))
+    return history
+
+
+def flow_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates at which a count point's traffic level shifted lastingly."""
+    return points.flow_change_points(_inputs(spark, folder).traffic_counts)
+
+
+def estimate_uncounted_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Each count point's mean hourly flow for every year, also years it wasn't counted."""
+    return points.estimate_uncounted_years(_inputs(spark, folder).traffic_counts)
+
+
+def nearest_points_on_other_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest count points on other roads for each count point."""
+    return points.nearest_points_on_other_roads(_inputs(spark, folder).traffic_counts)
+
+
 def vehicle_km_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
     """Counted vehicle kilometres (motor vehicles times link length) per region and year."""
     return counts.vehicle_km_by_region_year(

@@ -14,6 +14,7 @@ from starmart.plans import (
     counts_sql,
     delivery_sql,
     events_sql,
+    points_sql,
     quality_sql,
     reports_sql,
     warehouse_sql,
@@ -180,6 +181,15 @@ CASES = {
     ),
     "traffic_cube": (jobs.traffic_cube, reports_sql.TRAFFIC_CUBE_SQL),
     "count_day_deviation": (jobs.count_day_deviation, counts_sql.COUNT_DAY_DEVIATION_SQL),
+    "road_history": (jobs.road_history, points_sql.ROAD_HISTORY_SQL),
+    "nearest_points_on_other_roads": (
+        jobs.nearest_points_on_other_roads,
+        points_sql.NEAREST_POINTS_ON_OTHER_ROADS_SQL,
+    ),
+    "estimate_uncounted_years": (
+        jobs.estimate_uncounted_years,
+        points_sql.ESTIMATE_UNCOUNTED_YEARS_SQL,
+    ),
     "fill_weather_from_neighbours": (
         jobs.fill_weather_from_neighbours,
         weather_sql.FILL_WEATHER_FROM_NEIGHBOURS_SQL,
