@@ -213,8 +213,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
 def redact_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``.
 
-    All rows and columns stay; ``n_chars`` follows the new text. A NULL text stays
-    NULL.
+    All rows and columns stay; a column ``n_chars`` follows the new text. A NULL text
+    stays NULL.
     """
     thresholds = random_string_thresholds(docs, false_share)
 
@@ -232,4 +232,7 @@ def redact_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
 
         return texts.map(one)
 
-    return docs.withColumn("text", redact("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = docs.withColumn("text", redact("text"))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -33,7 +33,9 @@ WINDOWS_PER_SET = 32
 OVERFILL = 0.05  # pieces beyond the capacity before a set is balanced
 MAX_KEPT_WORDS = 1_000_000
 # How the tokenizer splits a lower-case text before it merges the letters of a part.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+PARTS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+)
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -95,8 +97,8 @@ class WordTokenizer:
     It serves tokenizers that lower-case the text, drop white space, split letters
     from other characters and then apply byte-level merges within each word. The
     ids of a text are then those of its words in turn, so the ids of a word are
-    worked out once and kept, up to a bounded number of words. Words of letters
-    only go straight to the merges; all others through the whole tokenizer.
+    worked out once and kept, up to a bounded number of words. The names of special
+    tokens get their own ids, as in a plain call of the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -104,15 +106,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are text
+        names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = regex.compile("|".join(map(regex.escape, names)) or "(?!)")
         self._merges = self._tokenizer.model.tokenize
         self._letters = _byte_letters()
         self._ids: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        if "\u03a3" in text or not unicodedata.is_normalized("NFC", text):
-            return self._whole(text)  # forms that depend on their neighbours
+        if (
+            "\u03a3" in text or not unicodedata.is_normalized("NFC", text)
+            or "<" in text and self._special.search(text)
+        ):
+            return self._whole(text)  # forms that depend on their neighbours, special tokens
         words = text.lower().replace("\n", " ").split(" ")
         known = self._ids
         try:
@@ -124,13 +130,15 @@ class WordTokenizer:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _new(self, word: str) -> bytes:
-        if not word.isalpha() and len(parts := PARTS.findall(word)) != 1:
-            ids = b"".join([self._ids.get(p) or self._new(p) for p in parts])
-        elif word.isascii():
-            ids = _packed([t.id for t in self._merges(word.strip())])
-        else:
-            letters = "".join([self._letters[b] for b in word.strip().encode()])
+        if word.isascii() and word.isalpha():
+            ids = _packed([t.id for t in self._merges(word)])
+        elif not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            ids = self._whole(word)  # characters that libraries of other ages class differently
+        elif (parts := PARTS.findall(word)) == [word]:
+            letters = "".join([self._letters[b] for b in word.encode()])
             ids = _packed([t.id for t in self._merges(letters)])
+        else:
+            ids = b"".join([self._ids.get(p) or self._new(p) for p in parts])
         if len(self._ids) < MAX_KEPT_WORDS and len(word) < 100:
             self._ids[word] = ids
         return ids
