@@ -3,8 +3,9 @@
 Documents of a source are cut into blocks. Pfair scheduling treats a source like a
 task with a share of a processor: its j-th block (from 0) is released when its share
 has earned j blocks and is due when it has earned j + 1. Of the released blocks the
-one with the earliest deadline goes next, which meets all deadlines, so at any point
-a source is less than one block away from its target.
+one with the earliest deadline goes next, so at any point a source is less than one
+block away from its target. Blocks differ a little in size; releases and deadlines follow
+their actual documents, so the differences don't add up.
 
 When a source runs out, the others go on in the proportions they had, and their
 releases and deadlines allow for it. All documents are placed.
@@ -22,57 +23,69 @@ from pyspark.sql import functions as F
 
 from starmart.session import written
 
-BLOCK_DOCS = 256
+BLOCK_DOCS = 128  # on average; blocks of twice as many hardly occur
 ROUNDING = 1e-6  # of a slot, for times that are whole slots but for rounding
 
 
-def order_blocks(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def order_blocks(
+    blocks: np.ndarray, weights: np.ndarray, sizes: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Slot after slot, the source whose block goes there and the block's number.
 
-    ``blocks`` and ``weights`` have a positive number for each source.
+    ``blocks`` and ``weights`` have a positive number for each source; ``sizes`` holds the
+    documents of every block, source after source (one each if not given).
     """
-    # With weights as speeds, a source has earned j blocks at the time j / weight.
-    ends = blocks / weights
+    total, first = int(blocks.sum()), np.cumsum(blocks) - blocks
+    source = np.repeat(np.arange(len(blocks)), blocks)
+    sizes = np.ones(total, np.int64) if sizes is None else sizes
+    placed = np.r_[0, np.cumsum(sizes)]
+    before = placed[:-1] - placed[first][source]  # documents of the source before each block
+
+    # With weights as speeds, a source has earned n documents at the time n / weight.
+    documents = placed[first + blocks] - placed[first]
+    ends = documents / weights
     by_end = np.argsort(ends)
     ends = ends[by_end]
-    run_out = np.r_[0, np.cumsum(blocks[by_end])]
+    run_out = np.r_[0, np.cumsum(documents[by_end])]
     speed = np.r_[np.cumsum(weights[by_end][::-1])[::-1], 0]
 
-    def slots_at(time: np.ndarray) -> np.ndarray:
-        """Blocks that all sources have earned together."""
+    def placed_at(time: np.ndarray) -> np.ndarray:
+        """Documents that all sources have earned together."""
         gone = np.searchsorted(ends, time)
         return run_out[gone] + speed[gone] * time
 
-    total = int(blocks.sum())
-    source = np.repeat(np.arange(len(blocks)), blocks)
-    number = np.arange(total) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    release = np.floor(slots_at(number / weights[source]) + ROUNDING)
-    due = np.ceil(slots_at((number + 1) / weights[source]) - ROUNDING).astype(np.int64)
+    release = np.floor(placed_at(before / weights[source]) + ROUNDING)
+    due = np.ceil(placed_at((before + sizes) / weights[source]) - ROUNDING).astype(np.int64)
     coming = np.argsort(release, kind="stable")
-    slots = np.arange(total)
-    released = np.maximum(np.searchsorted(release[coming], slots, "right"), slots + 1)
-    keys = due[coming] * total + coming
-    order, waiting, at = np.empty(total, np.int64), [], 0
+    arrivals, keys = release[coming].tolist(), [*zip(due[coming].tolist(), coming.tolist())]
+    order, waiting, at, now = np.empty(total, np.int64), [], 0, 0
     for slot in range(total):
-        for key in keys[at : released[slot]].tolist():
-            heapq.heappush(waiting, key)
-        at = released[slot]
-        order[slot] = heapq.heappop(waiting) % total
-    return source[order], number[order]
+        while at < total and (arrivals[at] <= now or not waiting):
+            heapq.heappush(waiting, keys[at])
+            at += 1
+        order[slot] = heapq.heappop(waiting)[1]
+        now += int(sizes[order[slot]])
+    return source[order], order - first[source[order]]
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block of all sources: pool, mix_block, mix_slot."""
     if not (rows := list(batches)):
         return
-    table = pa.Table.from_batches(rows).sort_by("pool").combine_chunks()  # the same mix every time
-    source, number = order_blocks(table["pool_blocks"].to_numpy(), table["weight"].to_numpy())
+    table = pa.Table.from_batches(rows).sort_by([("pool", "ascending"), ("block", "ascending")])
+    pools = table["pool"].combine_chunks().dictionary_encode("encode")
+    starts = np.unique(pools.indices.to_numpy(), return_index=True)[1]
+    source, number = order_blocks(
+        np.diff(np.r_[starts, len(table)]), table["weight"].to_numpy()[starts], table["docs"].to_numpy()
+    )
+    names = table["pool"].combine_chunks().take(pa.array(starts))
+    numbers = table["block"].to_numpy()[starts[source] + number]
     for at in range(0, len(source), 100_000):
         part = slice(at, at + 100_000)
         yield pa.RecordBatch.from_arrays(
             [
-                table["pool"].take(pa.array(source[part])).combine_chunks(),
-                pa.array(number[part]), pa.array(np.arange(at, at + len(source[part]))),
+                names.take(pa.array(source[part])), pa.array(numbers[part]),
+                pa.array(np.arange(at, at + len(source[part]))),
             ],
             names=["pool", "mix_block", "mix_slot"],
         )
@@ -107,18 +120,28 @@ def mix_sources(
         sizes.select("pool", F.ceil(F.col("n") / BLOCK_DOCS).alias("pool_blocks"), weight.alias("weight")),
         "mix-sources",
     )
-    # One task works out the order of the blocks; it reads a row per source.
+    docs = docs.drop("mix_block", "mix_slot")
+    sizes = sizes.select(
+        F.col("pool").alias("__sized"), F.col("pool_blocks").alias("__blocks"), "weight"
+    )
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("__pool", pool)
+            .join(sizes, F.col("__pool").eqNullSafe(F.col("__sized")))
+            .withColumn("__block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("__blocks")))
+        )
+
+    blocks = in_blocks(docs.select("doc_id", "source")).groupBy(
+        F.col("__pool").alias("pool"), F.col("__block").alias("block")
+    ).agg(F.first("weight").alias("weight"), F.count(F.lit(1)).alias("docs"))
+    # One task works out the order of the blocks; it reads a row per block.
     places = written(
-        sizes.coalesce(1).mapInArrow(_place, "pool string, mix_block bigint, mix_slot bigint"),
+        blocks.repartition(1).mapInArrow(_place, "pool string, mix_block bigint, mix_slot bigint"),
         "mix-places",
-    )
-    docs = docs.drop("mix_block", "mix_slot")
-    sizes = sizes.select(F.col("pool").alias("__sized"), F.col("pool_blocks").alias("__blocks"))
-    places = places.withColumnRenamed("pool", "__placed")
+    ).withColumnRenamed("pool", "__placed")
     return (
-        docs.withColumn("__pool", pool)
-        .join(sizes, F.col("__pool").eqNullSafe(F.col("__sized")))
-        .withColumn("__block", F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("__blocks")))
+        in_blocks(docs)
         .join(
             places,
             F.col("__pool").eqNullSafe(F.col("__placed")) & (F.col("__block") == F.col("mix_block")),
