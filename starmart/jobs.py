@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import (
-    build, counts, delivery, neighbours, points, quality, reports, warehouse_reports, weather,
+    build, counts, cube, delivery, neighbours, points, quality, reports, warehouse_reports, weather,
 )
 from starmart.plans import approx as approx_plans
 from starmart.plans import modelling
@@ -527,6 +527,22 @@ def refresh_warehouse_with_delivery(
     return wh.facts()
 
 
+def cube_after_delivery(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Store the cube of the warehouse under ``root``, merge the delivery into the warehouse,
+    bring the cube up to date and return how its cells changed."""
+    wh = Warehouse(spark, root) if root else _warehouse(spark, "cube")
+    i = _inputs(spark, folder)
+    if not wh.exists("facts"):
+        build.build_warehouse_from(wh, i)
+    cube.update_cube(wh)
+    before = written(wh.read(cube.CUBE), "cube-before")
+    delivery.refresh_warehouse(wh, i, i.table("delivery_lines"))
+    cube.update_cube(wh)
+    return cube.compared_cubes(before, wh.read(cube.CUBE))
+
+
 # -- streams ----------------------------------------------------------------------------
 # Each stream job processes everything the input folder holds now and returns the
 # merged result. Results and progress go to the folder ``out``: called with the same

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from starmart.plans.reports_sql import CUBE_SELECT, TRAFFIC_CUBE_SQL
 from starmart.plans.warehouse_sql import ALL_CTES
 from starmart.schema import TRAFFIC_COUNTS_SCHEMA
 from starmart.sources.inputs import COUNT_FILE_SCHEMA
@@ -47,8 +48,8 @@ _DATE = (
     "THEN CAST(try_strptime(substr(count_date, 1, 10), '%Y-%m-%d') AS DATE) END"
 )
 
-# The facts over the counts and reports after the delivery.
-REFRESH_WAREHOUSE_WITH_DELIVERY_SQL = (
+# The facts over the counts and reports after the delivery, as the CTE ``facts``.
+REFRESHED_CTES = (
     "WITH "
     + LINE_CTES
     + f""",
@@ -78,9 +79,20 @@ weather_log AS (
   UNION ALL SELECT line_id, NULL, value FROM delivery_lines WHERE starts_with(file_name, 'weather')
 ),"""
     + ALL_CTES.removeprefix("WITH ")
-    + """
+)
+
+REFRESH_WAREHOUSE_WITH_DELIVERY_SQL = REFRESHED_CTES + """
 SELECT vehicle_id, time_id, weather_id, road_id, local_authority_ons_code AS authority_ons_code,
        vehicle_count
 FROM facts
 """
-)
+_CELL = "year, road_category, category, description, by_weather"
+
+CUBE_AFTER_DELIVERY_SQL = f"""
+SELECT {_CELL}, CAST(sum(b) AS BIGINT) AS facts_before, CAST(sum(a) AS BIGINT) AS facts_after,
+  CAST(sum(vb) AS BIGINT) AS vehicles_before, CAST(sum(va) AS BIGINT) AS vehicles_after
+FROM (
+  SELECT {_CELL}, facts AS b, 0 AS a, vehicles AS vb, NULL AS va FROM ({TRAFFIC_CUBE_SQL})
+  UNION ALL SELECT {_CELL}, 0, facts, NULL, vehicles FROM ({REFRESHED_CTES + CUBE_SELECT})
+) GROUP BY {_CELL}
+"""

@@ -367,7 +367,11 @@ def traffic_cube(rows: DataFrame) -> DataFrame:
     (true) from totals over all weather (false). The count rows are summed per finest
     combination first; only these sums are repeated for the sixteen groupings.
     """
-    finest = per_type_totals(rows, ["year", "road_category", "description"])
+    return cube_of(per_type_totals(rows, ["year", "road_category", "description"]))
+
+
+def cube_of(finest: DataFrame) -> DataFrame:
+    """The cube over sums (``facts``, ``total``, ``counted``) per finest combination."""
     return (
         finest.cube("year", "road_category", "category", "description")
         .agg(

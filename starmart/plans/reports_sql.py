@@ -157,9 +157,12 @@ SELECT region_name, category, vehicles,
 FROM per_cat
 """
 
-TRAFFIC_CUBE_SQL = ALL_CTES + """
+# The cube over the CTE ``facts``.
+CUBE_SELECT = """
 SELECT year, road_category, category, description, grouping(description) = 0 AS by_weather,
   count(*) AS facts, CAST(sum(vehicle_count) AS BIGINT) AS vehicles,
   CAST(sum(vehicle_count) AS DOUBLE) / nullif(count(vehicle_count), 0) AS mean_vehicles
 FROM facts GROUP BY CUBE (year, road_category, category, description) HAVING count(*) > 0
 """
+
+TRAFFIC_CUBE_SQL = ALL_CTES + CUBE_SELECT

@@ -198,6 +198,7 @@ CASES = {
         jobs.quarantine_delivery_lines,
         delivery_sql.QUARANTINE_DELIVERY_LINES_SQL,
     ),
+    "cube_after_delivery": (jobs.cube_after_delivery, delivery_sql.CUBE_AFTER_DELIVERY_SQL),
     "refresh_warehouse_with_delivery": (
         jobs.refresh_warehouse_with_delivery,
         delivery_sql.REFRESH_WAREHOUSE_WITH_DELIVERY_SQL,

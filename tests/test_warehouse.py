@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart import jobs
 from starmart.operators.keys import with_dense_ids
 from starmart.plans import build
+from starmart.plans.cube import update_cube
 from starmart.schema import WAREHOUSE_TABLES
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
@@ -212,3 +213,12 @@ def test_publish_to_catalog(spark, data_dir, scratch):
     assert "starmart_test.facts" in names
     assert spark.table("starmart_test.facts").count() == wh.facts().count()
     assert spark.table("starmart_test.roads").count() == wh.read("roads").count()
+
+
+def test_stored_cube_stays_right_when_a_delivery_comes_again(spark, data_dir, scratch):
+    folder, root = os.path.join(data_dir, "sf0.001"), f"{scratch}/wh"
+    first = jobs.cube_after_delivery(spark, folder, root)
+    assert not first.where("facts_before != facts_after").isEmpty()
+    again = jobs.cube_after_delivery(spark, folder, root)
+    assert again.where("facts_before != facts_after or not vehicles_before <=> vehicles_after").isEmpty()
+    assert update_cube(Warehouse(spark, root)) == []  # nothing is summed again without need
