@@ -47,6 +47,8 @@ KINDS = (
 )
 BASE_KINDS = 4
 CONTEXT_CHARS = 40
+RUN = 256  # matches placed together; appending to an array copies it
+PIECE_CHARS = 1024  # context is cut from pieces, as cutting counts from the start
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 
@@ -94,36 +96,67 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _places(kind: Kind) -> Column:
-    """Array of (kind, start, end, value) for the matches in column ``__found``."""
+def _matches(kind: Kind) -> Column:
+    """The matches in column ``__found``, each with the length of the text before it."""
     gaps = F.slice(F.split("__text", kind.pattern, -1), F.lit(1), F.size("__found"))
-    gaps = F.transform(gaps, lambda gap: F.length(gap))
+    return F.zip_with(
+        gaps, "__found", lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))
+    )
+
+
+def _runs(matches: str) -> Column:
+    """An array cut into arrays of :data:`RUN` elements."""
+    last = F.floor((F.size(matches) - 1) / RUN).cast("int")
+    return F.when(
+        F.col(matches).isNotNull(),
+        F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(matches, n * RUN + 1, F.lit(RUN))),
+    )
+
+
+def _placed(run: Column, at: Column) -> Column:
+    """Spans (start, end, value) of a run of matches that begins at ``at``."""
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    placed = F.aggregate(
-        F.zip_with(gaps, "__found", lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + F.length(x["value"])).alias("at"),
-            F.concat(
-                state["spans"],
-                F.array(
-                    F.struct(
-                        (state["at"] + x["gap"]).alias("start"),
-                        (state["at"] + x["gap"] + F.length(x["value"])).alias("end"),
-                        x["value"].alias("value"),
-                    )
-                ),
-            ).alias("spans"),
+
+    def place(state: Column, match: Column) -> Column:
+        start = state["at"] + match["gap"]
+        end = start + F.length(match["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    return F.aggregate(
+        run, F.struct(at.alias("at"), none.alias("spans")), place, lambda state: state["spans"]
+    )
+
+
+def _places(kind: Kind) -> Column:
+    """Spans (start, end, value) of the matches in column ``__runs``."""
+    length = lambda run: F.aggregate(
+        run, F.lit(0), lambda total, match: total + match["gap"] + F.length(match["value"])
+    )
+    begins = F.aggregate(
+        F.transform("__runs", length),
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+        lambda state, n: F.struct(
+            (state["at"] + n).alias("at"),
+            F.concat(state["begins"], F.array(state["at"])).alias("begins"),
         ),
-        lambda state: state["spans"],
+        lambda state: state["begins"],
+    )
+    return F.filter(
+        F.flatten(F.zip_with("__runs", begins, _placed)), lambda s: _valid(kind.name, s["value"])
     )
-    return F.filter(placed, lambda s: _valid(kind.name, s["value"]))
 
 
 def _score(kind: Kind, span: Column) -> Column:
     """0.6 for a pattern, 0.2 more for a checksum, 0.2 more for words before it."""
-    from_ = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.lower(F.substr(F.col("__text"), from_ + 1, span["start"] - from_))
+    piece = F.floor(span["start"] / PIECE_CHARS).cast("int")
+    near = F.concat(
+        F.when(piece > 0, F.get("__pieces", piece - 1)).otherwise(""),
+        F.coalesce(F.get("__pieces", piece), F.lit("")),
+    )
+    at = span["start"] % PIECE_CHARS + F.when(piece > 0, PIECE_CHARS).otherwise(0)
+    from_ = F.greatest(at - CONTEXT_CHARS, F.lit(0))
+    before = F.lower(F.substr(near, from_ + 1, at - from_))
     checked = 0.8 if kind.name in ("card", "iban") else 0.6
     return F.when(before.rlike(kind.context), checked + 0.2).otherwise(checked)
 
@@ -148,17 +181,25 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty and has no spans. Repeated or NULL doc_ids keep
     their rows; other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("__text"))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", text.alias("__text")).withColumn(
+        "__pieces",
+        F.when(F.length("__text") <= PIECE_CHARS, F.array("__text")).otherwise(
+            F.regexp_extract_all("__text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+        ),
+    )
     for kind in KINDS:
         found = F.regexp_extract_all("__text", F.lit(kind.pattern), F.lit(0))
         if kind.hint:
             found = F.when(F.contains("__text", F.lit(kind.hint)), found)
         rows = rows.withColumn("__found", found)
-        rows = rows.withColumn(kind.name, F.when(F.size("__found") > 0, _places(kind)))
+        rows = rows.withColumn("__matches", F.when(F.size("__found") > 0, _matches(kind)))
+        rows = rows.withColumn("__runs", _runs("__matches"))
+        rows = rows.withColumn(kind.name, _places(kind))
         rows = rows.withColumn(
             f"{kind.name}_scored",
             F.transform(kind.name, _scored(kind)),
-        ).drop("__found", kind.name)
+        ).drop("__found", "__matches", "__runs", kind.name)
 
     def joined(kinds: tuple[Kind, ...]) -> Column:
         return F.concat_ws(",", *[F.col(f"{k.name}_scored")["span"] for k in kinds])
