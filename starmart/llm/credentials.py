@@ -117,12 +117,17 @@ def long_strings(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int
     """Long strings outside the known spans: start, end, p-value."""
     if max(map(len, text.split()), default=0) < BANDS[0]:
         return []
+    taken: list[list[int]] = []  # the known spans, joined where they overlap
+    for start, _, end in known:
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(taken[-1][1], end)
+        else:
+            taken.append([start, end])
     found, at = [], 0
-    ends = sorted(known, key=lambda s: s[2])
     for m in LONG_STRING.finditer(text):
-        while at < len(ends) and ends[at][2] <= m.start():
+        while at < len(taken) and taken[at][1] <= m.start():
             at += 1
-        if any(s[0] < m.end() and s[2] > m.start() for s in ends[at:]):
+        if at < len(taken) and taken[at][0] < m.end():
             continue
         found.append((m.start(), m.end(), text_p_value(m[0])))
     return found
