@@ -252,12 +252,17 @@ class ToxicityScorer:
         spans = list(WORD.finditer(lower))
         words = [m[0] for m in spans]
         innocent, places = 1 - BACKGROUND, 0
+        at = quotes = 0  # quotation marks from the start of the line up to ``at``
         for i, span in enumerate(spans):
             if found := match(words[i]):
                 edits, term = found
-                line = lower.rfind("\n", 0, span.start()) + 1
-                quotes = lower.count('"', line, span.start())
-                weight = _context_weight(words, i, quotes % 2 == 1 and '"' in lower[span.end() :][:200])
+                start, end = span.span()
+                line = lower.rfind("\n", at, start) + 1
+                quotes = lower.count('"', line, start) if line else quotes + lower.count('"', at, start)
+                at = start
+                weight = _context_weight(
+                    words, i, quotes % 2 == 1 and lower.find('"', end, end + 200) >= 0
+                )
                 innocent *= 1 - 0.9 * self.lexicon[term] * weight * 0.8**edits
                 places += 1
         return 1 - innocent, places
