@@ -12,8 +12,9 @@ def connected_components(links: DataFrame, work_folder: str) -> DataFrame:
     ``links`` has the columns ``a`` and ``b`` (bigint). Each round first points the
     larger neighbours of a node to its smallest one and then all nodes to the
     smallest neighbour below them, until nothing changes. Rounds grow with the
-    logarithm of a component's size. Neighbours are reduced to their minimum by
-    key, so a node with very many links is never gathered in one task. Every round
+    logarithm of a component's size. Neighbours are reduced to their minimum before
+    they are shuffled. The joins bring the links of a node together; where these are
+    very many, adaptive execution splits them over several tasks. Every round
     is written to a table of its own in ``work_folder`` and read back, so a lost
     executor costs no more than its part of one round.
     """

@@ -23,6 +23,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
@@ -191,7 +192,7 @@ class _Packer:
         for doc_id, start, ids, tokens in window:
             length = len(ids) // 4
             self.rows.append(
-                (doc_id, start, length, zlib.crc32(ids), tokens, self.sequence, offset)
+                (doc_id, start, length, zlib.crc32(ids), tokens, self.sequence, offset, ids)
             )
             offset += length
         self.sequence += 1
@@ -202,19 +203,21 @@ class _Packer:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Pack the whole texts of ``docs`` (doc_id, text) into sequences.
 
     A document is the ids of its text followed by ``end_id``. Returns one row per
     piece of a document: where it starts in the document, its length, the CRC-32
     of its ids, the document's length, and its sequence and offset there. Every
-    id is in exactly one piece, and offsets in a sequence have no gaps.
+    id is in exactly one piece, and offsets in a sequence have no gaps. ``with_ids`` adds
+    the ids themselves as a column ``ids``, ready for training.
 
     A NULL or empty text is the end id alone. NULL and repeated doc_ids are packed
     like others; an empty table gives no rows; other columns are ignored.
     """
-    schema = StructType.fromDDL(PIECES)
+    schema = StructType.fromDDL(PIECES + (", ids array<int>" if with_ids else ""))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -225,10 +228,15 @@ def pack_documents(
         end = end_id.to_bytes(4, "little")
 
         def rows() -> pa.RecordBatch:
-            columns = zip(*packer.take())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow
-            )
+            *columns, ids = zip(*packer.take())
+            arrays = [pa.array(c, type=f.type) for c, f in zip(columns, arrow)]
+            if with_ids:
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                arrays.append(
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, arrow.field("ids").type)
+                )
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):

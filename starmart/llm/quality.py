@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import map_texts
+from starmart.llm.texts import map_texts, marked_by_ids
 
 FEATURES = (
     "log_words", "word_length", "long_words", "distinct_words", "commonest_word",
@@ -238,21 +238,35 @@ def score_quality(docs: DataFrame, good_ids: DataFrame, features_path: str) -> D
 def keep_good(docs: DataFrame, good_ids: DataFrame, least: float, features_path: str) -> DataFrame:
     """``docs`` without those that score below ``least``.
 
-    Texts are scored where they are read, so no text moves. Without any good document
-    all stay.
+    The written features are scored first. Only texts whose doc_id was rejected there are
+    looked at again, where they are read, so no text moves and rows that share a doc_id
+    are judged each by its own text. A NULL text is judged like an empty one. Without any
+    good document all stay, and an empty table stays empty.
     """
-    net = fit_quality(write_features(docs, features_path), good_ids)
+    features = write_features(docs, features_path)
+    net = fit_quality(features, good_ids)
     if net is None:
         return docs
 
     @F.pandas_udf("boolean")
-    def good_enough(texts):
+    def rejected(rows):
+        import pandas as pd
+
+        return pd.Series(net.score(np.stack(rows.to_list())) < least)
+
+    @F.pandas_udf("boolean")
+    def good_enough(texts, doubtful):
         import pandas as pd
 
-        rows = np.array([text_features(t) for t in texts]).reshape(-1, len(FEATURES))
-        return pd.Series(net.score(rows) >= least)
+        good = np.ones(len(texts), bool)
+        if doubtful.any():
+            rows = np.array([text_features(t) for t in texts[doubtful]])
+            good[doubtful.to_numpy(bool)] = net.score(rows) >= least
+        return pd.Series(good)
 
-    return docs.where(good_enough("text"))
+    joined, doubtful = marked_by_ids(docs, features.where(rejected("features")).select("doc_id"))
+    text = F.when(doubtful, F.col("text"))
+    return joined.where(good_enough(text, doubtful)).select(*[f"`{c}`" for c in docs.columns])
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,12 +47,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs`` as two parts: rows whose doc_id is not in ``ids``, and all others with a
-    few more. Both have the columns of ``docs``; ``ids`` needs a column ``doc_id``.
+def marked_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, Column]:
+    """``docs`` with helper columns, and whether a row's doc_id is in ``ids``.
 
-    Hashed ids are marked in a map of :data:`ID_BITS` bits, which every task gets. The
-    first part needs no join with ``ids``, so its texts stay where they are.
+    Hashed ids are marked in a map of :data:`ID_BITS` bits, which every task gets, so the
+    texts stay where they are. A few other rows are marked as well, never too few.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
     bit = place % MAP_BITS
@@ -61,7 +60,14 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
         F.bitmap_construct_agg(bit).alias(bits)
     )
     byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
     joined = docs.withColumn(number, F.floor(place / MAP_BITS)).join(F.broadcast(marks), number, "left")
+    return joined, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` as two parts: rows whose doc_id is not in ``ids``, and all others with a
+    few more. Both have the columns of ``docs``; ``ids`` needs a column ``doc_id``.
+    """
+    joined, marked = marked_by_ids(docs, ids)
     columns = [f"`{c}`" for c in docs.columns]
     return joined.where(~marked).select(*columns), joined.where(marked).select(*columns)
