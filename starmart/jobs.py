@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import (
-    build, counts, cube, delivery, neighbours, points, quality, reports, warehouse_reports, weather,
+    build, counts, cube, delivery, dependencies, neighbours, points, quality, reports,
+    warehouse_reports, weather,
 )
 from starmart.plans import approx as approx_plans
 from starmart.plans import modelling
@@ -23,7 +24,7 @@ from starmart.plans import events as event_plans
 from starmart.plans.dimensions import authorities_without_region as _authorities_without_region
 from starmart.plans.dimensions import authority_dimension
 from starmart.plans.facts import count_hours, nearest_weather
-from starmart.schema import WEATHER_TOLERANCE_SECONDS
+from starmart.schema import COUNT_COLUMNS, WEATHER_TOLERANCE_SECONDS
 from starmart.session import new_run_folder, written
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
@@ -269,6 +270,14 @@ def road_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.road_type_conflicts(_inputs(spark, folder).traffic_counts)
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the count files determine which others, up to 1 % exceptions, to
+    choose dimensions and their keys. The vehicle counts are left out."""
+    return dependencies.column_dependencies(
+        _inputs(spark, folder).traffic_counts.drop(*COUNT_COLUMNS)
+    )
+
+
 def year_date_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Count rows whose year column disagrees with the year of their count date."""
     return quality.year_date_conflicts(_inputs(spark, folder).traffic_counts)

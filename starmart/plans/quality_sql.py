@@ -88,3 +88,42 @@ FROM local_authorities a
 WHERE NOT EXISTS (SELECT 1 FROM ons_regions r
                   WHERE r.source = a.source AND r.region_ons_code = a.region_ons_code)
 """
+
+# Rows of a determinant's groups without the commonest value of the dependent column;
+# column numbers in alphabetical order, single columns as pairs of a column with itself.
+COLUMN_DEPENDENCIES_SQL = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS row_id, count_point_id, direction_of_travel, year,
+    count_date, hour, local_authority_ons_code, road_name, road_category, road_type,
+    start_junction_road_name, end_junction_road_name, easting, northing, latitude + 0 AS latitude,
+    longitude + 0 AS longitude, link_length_km + 0 AS link_length_km,
+    link_length_miles + 0 AS link_length_miles, source
+  FROM traffic_counts
+), cells AS (
+  SELECT row_id, name, nullif(value, '(null)') AS value
+  FROM (UNPIVOT (SELECT row_id, coalesce(CAST(COLUMNS(* EXCLUDE row_id) AS VARCHAR), '(null)')
+                 FROM numbered) ON COLUMNS(* EXCLUDE row_id) INTO NAME name VALUE value)
+), total AS (
+  SELECT count(*) / 100 AS allowed FROM traffic_counts
+), counted AS (
+  SELECT a.name AS column_1, b.name AS column_2, c.name AS dependent,
+    a.value AS value_1, b.value AS value_2, count(*) AS n
+  FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.name <= b.name
+  JOIN cells c ON a.row_id = c.row_id AND c.name NOT IN (a.name, b.name)
+  GROUP BY a.name, b.name, c.name, a.value, b.value, c.value
+), missed AS (
+  SELECT column_1, column_2, dependent, sum(exceptions) AS exceptions
+  FROM (SELECT column_1, column_2, dependent, sum(n) - max(n) AS exceptions
+        FROM counted GROUP BY column_1, column_2, dependent, value_1, value_2)
+  GROUP BY column_1, column_2, dependent
+), held AS (
+  SELECT missed.* FROM missed, total WHERE exceptions <= allowed
+)
+SELECT column_1, nullif(column_2, column_1) AS column_2, dependent,
+  CAST(exceptions AS BIGINT) AS exceptions
+FROM held
+WHERE column_1 = column_2 OR NOT EXISTS (
+  SELECT 1 FROM held one
+  WHERE one.column_1 = one.column_2 AND one.dependent = held.dependent
+    AND one.column_1 IN (held.column_1, held.column_2))
+"""

@@ -157,6 +157,7 @@ CASES = {
     "repeated_count_rows": (jobs.repeated_count_rows, quality_sql.REPEATED_COUNT_ROWS_SQL),
     "road_type_conflicts": (jobs.road_type_conflicts, quality_sql.ROAD_TYPE_CONFLICTS_SQL),
     "year_date_conflicts": (jobs.year_date_conflicts, quality_sql.YEAR_DATE_CONFLICTS_SQL),
+    "column_dependencies": (jobs.column_dependencies, quality_sql.COLUMN_DEPENDENCIES_SQL),
     "validate_count_rows": (jobs.validate_count_rows, quality_sql.VALIDATE_COUNT_ROWS_SQL),
     "orphan_authority_codes": (
         jobs.orphan_authority_codes,
