@@ -12,7 +12,8 @@ The risk settles how documents rank. Where to cut follows from the good examples
 almost all of them must pass the level at which documents are accepted.
 
 The model is a small neural network over counts of characters, words and repeats.
-It is fitted on bounded samples; features and scores cover all documents.
+It is fitted on bounded samples. Everything else covers all documents: features, scores,
+the share of good documents and the level that good ones pass.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import map_texts, marked_by_ids
+from starmart.session import written
 
 FEATURES = (
     "log_words", "word_length", "long_words", "distinct_words", "commonest_word",
@@ -32,6 +34,7 @@ MAX_SAMPLE = 20_000  # rows of each kind that the model is fitted on
 HIDDEN = 16
 LEVEL = 0.3  # score at which a document is taken for good
 MISSED, MARGIN = 0.002, 0.2  # share of good documents below it, and log-odds to spare
+BIN_EDGES = np.linspace(-30, 30, 3001)  # log-odds by which all documents are counted
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -81,21 +84,23 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of good documents in a mixture, from the scores of both.
+    """The share of good documents in a mixture, from how many of both score in each bin.
 
     Good documents alone can't be rarer above or below any score than their share
     in the mixture allows, so the least ratio of the two distributions bounds the
     share from above. Each ratio is taken with its sampling error added, so that few
     rows don't make good documents look rare.
     """
-    if len(good) < 10:
+    n_good, n_mixed = good.sum(), mixed.sum()
+    if n_good < 10 or not n_mixed:
         return 0.5
-    ratios = []
-    for edge in np.quantile(good, np.linspace(0, 0.9, 37)):
-        share, good_share = np.mean(mixed >= edge), np.mean(good >= edge)
-        error = np.sqrt((1 - share) / max(1, share * len(mixed)) + (1 - good_share) / max(1, good_share * len(good)))
-        ratios.append(share / good_share * (1 + 2 * error))
-    return float(np.clip(min(ratios), 0.05, 0.98))
+    above = lambda counts: np.cumsum(counts[::-1])[::-1]
+    edges = np.searchsorted(np.cumsum(good), np.linspace(0, 0.9, 37) * n_good, side="right")
+    share, good_share = above(mixed)[edges] / n_mixed, above(good)[edges] / n_good
+    error = np.sqrt(
+        (1 - share) / np.maximum(1, share * n_mixed) + (1 - good_share) / np.maximum(1, good_share * n_good)
+    )
+    return float(np.clip((share / good_share * (1 + 2 * error)).min(), 0.05, 0.98))
 
 
 class Network:
@@ -121,9 +126,13 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.output(features), -30, 30)))
 
     def accept_at(self, level: float, good: np.ndarray) -> None:
-        """Move the scores so that hardly any good document scores below ``level``."""
-        lowest = np.quantile(self.output(good), MISSED) - MARGIN
-        self.shift += lowest - np.log(level / (1 - level))
+        """Move the scores so that hardly any good document scores below ``level``, given
+        how many of them have their output in each bin."""
+        rank = MISSED * (good.sum() - 1)
+        around = np.array([np.floor(rank), np.ceil(rank)])  # few rows: between two of them
+        outputs = BIN_EDGES[np.searchsorted(np.cumsum(good), around, side="right")]
+        lowest = np.interp(rank, around, outputs) if rank % 1 else outputs[0]
+        self.shift += lowest - MARGIN - np.log(level / (1 - level))
 
     def gradient(self, x: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
         """Gradients of a loss whose derivative by each row's output is ``slope``."""
@@ -174,8 +183,13 @@ def fit_network(
     return net
 
 
-def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """Up to ``limit`` feature rows: those with the lowest hashes of doc_id.
+def _half() -> Column:
+    return F.pmod(F.hash("doc_id"), F.lit(2))
+
+
+def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``limit`` feature rows, those with the lowest hashes of doc_id, and the half
+    that each belongs to.
 
     Hashes are spread evenly, so rows above the level that about ``limit`` rows lie below
     are left out where they are read. Few rows are then sorted, however many there are.
@@ -184,24 +198,50 @@ def _sample(rows: DataFrame, limit: int) -> np.ndarray:
     enough = 1.1 * limit + 200
     if total > enough:
         rows = rows.where(order < int(2**64 * enough / total) - 2**63)
-    picked = rows.orderBy(order, "doc_id").limit(limit).select("features").collect()
-    return np.array([r[0] for r in picked], float).reshape(-1, len(FEATURES))
+    picked = rows.orderBy(order, "doc_id").limit(limit).select("features", _half()).collect()
+    features = np.array([r[0] for r in picked], float).reshape(-1, len(FEATURES))
+    return features, np.array([r[1] for r in picked], int)
+
+
+def count_outputs(features: DataFrame, net: Network) -> np.ndarray:
+    """How many of all rows have their output in each bin of :data:`BIN_EDGES`."""
+
+    @F.pandas_udf("int")
+    def bin_of(rows):
+        import pandas as pd
+
+        return pd.Series(np.digitize(net.output(np.stack(rows.to_list())), BIN_EDGES[1:-1]))
+
+    counts = np.zeros(len(BIN_EDGES) - 1)
+    for place, n in features.groupBy(bin_of("features")).count().collect():
+        counts[place] = n
+    return counts
 
 
 def fit_quality(features: DataFrame, good_ids: DataFrame, max_sample: int = MAX_SAMPLE) -> Network | None:
     """Fit on up to ``max_sample`` good documents and as many of all documents.
 
+    The share of good documents and the level that they pass are counted over all rows.
+    For the share, two drafts are fitted on one half of the sample each and read on the
+    other half of all rows, as documents that a draft has learnt would look rarer.
     Without any good document there is no model.
     """
-    good = _sample(features.join(good_ids.select("doc_id").distinct(), "doc_id", "left_semi"), max_sample)
+    all_good = written(
+        features.join(good_ids.select("doc_id").distinct(), "doc_id", "left_semi"), "good-features"
+    )
+    good, good_half = _sample(all_good, max_sample)
     if not len(good):
         return None
-    mixed = _sample(features, max_sample)
-    # Fitted on one half and read on the other, or learnt rows would look rarer.
-    draft = fit_network(good[::2], mixed[::2], 0.5, steps=500)
-    prior = estimate_prior(draft.score(good[1::2]), draft.score(mixed[1::2]))
-    net = fit_network(good, mixed, prior)
-    net.accept_at(LEVEL, good)
+    mixed, mixed_half = _sample(features, max_sample)
+    priors = []
+    for half in (0, 1):
+        learnt, unlabelled = good[good_half == half], mixed[mixed_half == half]
+        if len(learnt) and len(unlabelled):
+            draft = fit_network(learnt, unlabelled, 0.5, steps=500)
+            others = [count_outputs(rows.where(_half() != half), draft) for rows in (all_good, features)]
+            priors.append(estimate_prior(*others))
+    net = fit_network(good, mixed, float(np.mean(priors)) if priors else 0.5)
+    net.accept_at(LEVEL, count_outputs(all_good, net))
     return net
 
 
