@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starmart.schema import FACTS_SCHEMA, MEASUREMENTS_SCHEMA, WAREHOUSE_SCHEMAS
-from starmart.session import new_run_folder
+from starmart.session import new_run_folder, write_partitioned
 
 STAGING = "weather_measurements"
 
@@ -113,7 +113,7 @@ class Warehouse:
         """
         cols = [facts[f.name].cast(f.dataType).alias(f.name) for f in FACTS_SCHEMA.fields]
         out = facts.select(*cols, facts[FACTS_PARTITION])
-        out.write.mode(mode).partitionBy(FACTS_PARTITION).orc(self.path("facts"))
+        write_partitioned(out, FACTS_PARTITION, self.path("facts"), mode, "orc")
 
     def replace_source_facts(self, source: str, facts: DataFrame) -> None:
         """Replace the facts of one source, also when there are none now."""

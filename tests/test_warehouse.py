@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -33,6 +34,26 @@ def test_report_examples(spark, scratch):
     assert [(r["year"], r["road_name"], r["vehicles"]) for r in q3] == [(2011, "A1", 10.0)]
 
 
+def test_facts_are_parted_by_source_without_sorting_them(spark, scratch):
+    """Tasks may keep a file open for every source, in a first load and when appending; the
+    session's own setting comes back."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    open_files = F.udf(lambda _: int(TaskContext.get().getLocalProperty(key) or 0), "int")
+    facts = spark.range(6).select(
+        F.lit(1).alias("vehicle_id"), F.col("id").alias("time_id"), F.col("id").alias("weather_id"),
+        F.col("id").alias("road_id"), F.lit("E1").alias("authority_ons_code"),
+        open_files("id").alias("vehicle_count"), F.concat(F.lit("S"), F.col("id") % 3).alias("source"),
+    )
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.write_facts(facts)
+    wh.write_facts(facts, mode="append")
+    found = wh.read("facts").groupBy("source").agg(F.count("*"), F.min("vehicle_count")).collect()
+    assert sorted(r[:2] for r in found) == [("S0", 4), ("S1", 4), ("S2", 4)]
+    assert all(r[2] >= 3 for r in found)
+    assert spark.conf.get(key) == before
+
+
 def test_road_with_two_types_doubles_facts(spark, scratch):
     rows = [count_row(road_type="Major"), count_row(road_type="Minor", hour=9)]
     folder = write_inputs(spark, scratch, rows)
