@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import leading_iso_date, valid_hour
 from starmart.plans.weather import parse_weather_log
+from starmart.session import write_partitioned
 
 CODE = "local_authority_ons_code"
 
@@ -113,9 +114,7 @@ def write_checked_rows(checked: DataFrame, folder: str) -> None:
     """Write checked rows in one pass, split by outcome into ``outcome=passed``
     and ``outcome=quarantine`` partitions of ``folder``."""
     outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        folder
-    )
+    write_partitioned(checked.withColumn("outcome", outcome), "outcome", folder, "overwrite", "parquet")
 
 
 def read_checked_rows(spark, folder: str, passed: bool) -> DataFrame:

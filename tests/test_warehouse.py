@@ -12,6 +12,7 @@ from starmart import jobs
 from starmart.operators.keys import with_dense_ids
 from starmart.plans import build
 from starmart.plans.cube import update_cube
+from starmart.plans.quality import read_checked_rows, write_checked_rows
 from starmart.schema import WAREHOUSE_TABLES
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
@@ -243,3 +244,17 @@ def test_stored_cube_stays_right_when_a_delivery_comes_again(spark, data_dir, sc
     again = jobs.cube_after_delivery(spark, folder, root)
     assert again.where("facts_before != facts_after or not vehicles_before <=> vehicles_after").isEmpty()
     assert update_cube(Warehouse(spark, root)) == []  # nothing is summed again without need
+
+
+def test_checked_rows_are_parted_without_sorting_them(spark, scratch):
+    """Passed and quarantined rows may be written side by side by one task."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    open_files = F.udf(lambda _: int(TaskContext.get().getLocalProperty(key) or 0), "int")
+    checked = spark.range(4).select(
+        open_files("id").alias("files"), F.when(F.col("id") == 1, F.lit("no_date")).alias("reason")
+    )
+    write_checked_rows(checked, f"{scratch}/checked")
+    passed = read_checked_rows(spark, f"{scratch}/checked", passed=True).collect()
+    stopped = read_checked_rows(spark, f"{scratch}/checked", passed=False).collect()
+    assert len(passed) == 3 and len(stopped) == 1
+    assert all(r["files"] >= 2 for r in passed + stopped)
