@@ -19,6 +19,9 @@
    only share a template, visits other blocks. Shingles are ordered from rare to
    common; two sets alike enough must share one of their rarest, so a document
    visits only blocks where one of its rarest shingles is among the rarest too.
+6. Links between groups that no list put side by side are found by the rarest shingles
+   of all documents. Only pairs that share enough of these to be alike are confirmed on
+   full sets, so no link is left to chance.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ MATCHES = 17  # at a similarity of 0.8, fewer agree in one pair of 6000
 POSTED = COORDINATES - MATCHES + 1
 BLOCK = 1024  # members compared in one task
 LEADERS = 32
+ORDERING_DOCS = 20_000  # about so many documents tell which shingles are common
+COMMON = 100_000  # shingles known to be common, at most
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -104,9 +109,33 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (_mixed(least) >> np.uint64(32)).astype(np.uint32)
 
 
-def _signatures(words: int):
+def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that come up often in a part of the documents, sorted, and how often.
+
+    They only say in which order shingles are compared. Links don't depend on the order,
+    so a part of bounded size is enough.
+    """
+    share = min(1.0, ORDERING_DOCS / max(1, docs.count()))
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+    def build(batch: dict[str, list]) -> dict[str, list]:
+        return {"shingles": [shingle_set(t, words).view(np.int64) for t in batch["text"]]}
+
+    found = (
+        map_texts(some.select("text").distinct(), ["text"], build, "shingles array<bigint>")
+        .select(F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").count().where("count > 2")
+        .orderBy(F.desc("count"), "shingle").limit(COMMON)
+        .toPandas()
+    )
+    shingles = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["count"].to_numpy(np.int64)[order]
+
+
+def _signatures(words: int, percent: int, common: np.ndarray, counts: np.ndarray):
     def process(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"n_shingles": [], "set_key": [], "signature": []}
+        out: dict[str, list] = {"n_shingles": [], "set_key": [], "signature": [], "rarest": []}
         for text in batch["text"]:
             s = shingle_set(text, words)
             out["n_shingles"].append(len(s))
@@ -118,6 +147,8 @@ def _signatures(words: int):
                 )
             out["set_key"].append(key)
             out["signature"].append(signature(s).tobytes() if len(s) else None)
+            rare = rarest_shingles(s, common, counts, percent)[0] if len(s) else s
+            out["rarest"].append(rare.view(np.int64))
         return out | {"doc_id": batch["doc_id"]}
 
     return process
@@ -306,12 +337,13 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     map_texts(
-        docs, ["doc_id", "text"], _signatures(words),
-        "doc_id bigint, n_shingles bigint, set_key binary, signature binary",
+        docs, ["doc_id", "text"], _signatures(words, percent, *common_shingles(docs, words)),
+        "doc_id bigint, n_shingles bigint, set_key binary, signature binary, rarest array<bigint>",
     ).write.parquet(f"{work_folder}/signatures")
     signed = spark.read.parquet(f"{work_folder}/signatures")
     folded = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"),
+        *[F.first(c).alias(c) for c in ("signature", "n_shingles", "rarest")],
     )
     folded.write.parquet(f"{work_folder}/folded")
     folded = spark.read.parquet(f"{work_folder}/folded")
@@ -327,6 +359,10 @@ def near_duplicates(
     )
     links = _confirmed_links(docs, loose, work_folder, words, percent)
     found = connected_components(links, f"{work_folder}/found")
+    more = _links_between(docs, folded, found, work_folder, words, percent)
+    if not more.isEmpty():
+        joined = more.union(found.select("node", "component"))
+        found = connected_components(joined, f"{work_folder}/joined")
     names = (
         folded.select("set_key", F.col("doc_id").alias("node"))
         .join(found, "node", "left")
@@ -340,6 +376,81 @@ def near_duplicates(
     )
 
 
+def _links_between(
+    docs: DataFrame, folded: DataFrame, found: DataFrame, work_folder: str, words: int, percent: int
+) -> DataFrame:
+    """Links between documents of different groups, confirmed on full shingle sets.
+
+    Two sets alike enough share one of their rarest shingles. Past the last of these that
+    either could share, at most ``rest`` shingles follow, so a pair with too few in common
+    until then can't be alike and its sets are never built.
+    """
+    spark = docs.sparkSession
+    postings = (
+        folded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select(
+            "doc_id", F.coalesce("component", "doc_id").alias("part"), F.col("n_shingles").alias("n"),
+            (F.col("n_shingles") - F.size("rarest")).alias("rest"), F.explode("rarest").alias("shingle"),
+        )
+    )
+    shared = (
+        postings.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        .where("low != high").select("shingle")
+    )
+    postings.join(shared, "shingle").write.parquet(f"{work_folder}/shared")
+    postings = spark.read.parquet(f"{work_folder}/shared")
+    # Members of a list's largest group meet the others in it, not each other.
+    main = (
+        postings.groupBy("shingle", "part").count()
+        .groupBy("shingle").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    )
+    one = postings.join(main, "shingle").where("part != main").select(
+        "shingle", "main", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "part", "n", "rest")]
+    )
+    other = postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "rest")])
+    (
+        one.join(other, "shingle")
+        .where("part_a != part_b and (part_b = main or part_a < part_b)")
+        .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        .groupBy(
+            F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"),
+            (F.col("n_a") + F.col("n_b")).alias("n"), F.greatest("rest_a", "rest_b").alias("rest"),
+        )
+        .count()
+        .where(f"(count + rest) * {100 + percent} >= {percent} * n")
+        .select("a", "b").distinct()
+        .write.parquet(f"{work_folder}/pairs")
+    )
+    pairs = spark.read.parquet(f"{work_folder}/pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def build(batch: dict[str, list]) -> dict[str, list]:
+        return {
+            "doc_id": batch["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]
+        }
+
+    def alike(batch: dict[str, list]) -> dict[str, list]:
+        links: dict[str, list] = {"a": [], "b": []}
+        for a, b, *sets in zip(batch["a"], batch["b"], batch["set_a"], batch["set_b"]):
+            x, y = (np.frombuffer(s, np.uint64) for s in sets)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if 100 * both >= percent * (len(x) + len(y) - both) > 0:
+                links["a"].append(a)
+                links["b"].append(b)
+        return links
+
+    texts = split_by_ids(docs.select("doc_id", "text"), ids)[1].join(ids, "doc_id")
+    map_texts(texts, ["doc_id", "text"], build, "doc_id bigint, shingles binary").write.parquet(
+        f"{work_folder}/pair-sets"
+    )
+    sets = spark.read.parquet(f"{work_folder}/pair-sets")
+    compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    map_texts(compared, ["a", "b", "set_a", "set_b"], alike, "a bigint, b bigint").write.parquet(
+        f"{work_folder}/links-between"
+    )
+    return spark.read.parquet(f"{work_folder}/links-between")
+
+
 def without_copies(docs: DataFrame, work_folder: str, words: int = 4, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies, that of smallest doc_id.
 

@@ -160,6 +160,31 @@ def test_near_duplicates_equal_brute_force(spark, scratch, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_links_are_found_whatever_lists_show(spark, scratch, monkeypatch):
+    """Near copies that never stand side by side in a sorted list are linked, too."""
+    def none(batches):
+        for batch in batches:
+            yield batch.slice(0, 0).select(["doc_id", "list"]).rename_columns(["a", "b"])
+
+    monkeypatch.setattr(near_duplicates, "_neighbours", none)
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts: list = [None, "one two three", "one two three"]
+    for _ in range(12):
+        base = rng.choices(vocabulary, k=rng.randrange(8, 90))
+        texts += [" ".join(base[: len(base) - cut] + ["end"] * (cut > 3)) for cut in (0, 1, 2, 4, 9)]
+    rows = near_duplicates.near_duplicates(docs_of(spark, texts), scratch + "/work").collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(brute_components(texts)))
+
+
+def test_a_pair_with_unlike_signatures_is_linked(spark, scratch):
+    """Eight of ten shingles are shared, yet only 14 of 32 signature coordinates."""
+    words = [f"7140x{i}" for i in range(13)]
+    docs = docs_of(spark, [" ".join(words[:-1]), " ".join(words[1:]), "other text"])
+    rows = near_duplicates.near_duplicates(docs, scratch + "/work").collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {0: 0, 1: 0, 2: 2}
+
+
 def test_sets_alike_enough_meet_in_their_rarest_shingles():
     rng = np.random.default_rng(1)
     met = 0
