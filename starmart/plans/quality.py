@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import leading_iso_date, valid_hour
+from starmart.operators.distinct import distinct_rows
 from starmart.plans.weather import parse_weather_log
 from starmart.session import write_partitioned
 
@@ -16,7 +17,7 @@ CODE = "local_authority_ons_code"
 def distinct_count_rows(counts: DataFrame) -> DataFrame:
     """One row per distinct count row, all columns compared (NULL equals NULL
     and NaN equals NaN), columns unchanged."""
-    return counts.distinct()
+    return distinct_rows(counts)
 
 
 def repeated_count_rows(counts: DataFrame) -> DataFrame:

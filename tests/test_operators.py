@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.operators import distinct
 from starmart.operators.ranking import first_per_group, rank_within, top_per_group
 from starmart.operators.reshape import consecutive_runs, pivot_mean, unpivot_columns
 
@@ -77,3 +78,13 @@ def test_max_before_equals_running_max_with_a_hot_stretch(spark):
         expected[i] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_distinct_rows_are_spread_by_their_number(spark, monkeypatch):
+    """Twenty tasks for 2000 rows at 100 a task, whatever the session's shuffle partitions."""
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 7, 3) as k", "if(id % 2 = 0, 0d, double('NaN')) as v")
+    twice = rows.union(rows.selectExpr("id", "k", "if(id % 2 = 0, -0d, v) as v"))
+    got = distinct.distinct_rows(twice)
+    assert got.rdd.getNumPartitions() == 20
+    assert got.count() == got.select("id").distinct().count() == 1000
