@@ -185,6 +185,13 @@ def test_a_pair_with_unlike_signatures_is_linked(spark, scratch):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {0: 0, 1: 0, 2: 2}
 
 
+def test_a_copy_with_an_unlike_signature_is_left_out(spark):
+    words = [f"7140x{i}" for i in range(13)]
+    docs = docs_of(spark, [" ".join(words[:-1]), " ".join(words[1:]), "other text"])
+    kept = near_duplicates.without_copies(docs, new_run_folder(spark, "test-unlike"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_sets_alike_enough_meet_in_their_rarest_shingles():
     rng = np.random.default_rng(1)
     met = 0
