@@ -19,9 +19,11 @@
    only share a template, visits other blocks. Shingles are ordered from rare to
    common; two sets alike enough must share one of their rarest, so a document
    visits only blocks where one of its rarest shingles is among the rarest too.
-6. Links between groups that no list put side by side are found by the rarest shingles
-   of all documents. Only pairs that share enough of these to be alike are confirmed on
-   full sets, so no link is left to chance.
+6. Links between loose groups, which no list put side by side, are found without chance.
+   Every set is cut into more segments than two sets alike enough can differ in shingles,
+   so these have a whole segment in common (PartEnum's first level). Unlike documents
+   hardly ever do, however many there are. Those that do are compared by their rarest
+   shingles, and pairs that share enough of these are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ BLOCK = 1024  # members compared in one task
 LEADERS = 32
 ORDERING_DOCS = 20_000  # about so many documents tell which shingles are common
 COMMON = 100_000  # shingles known to be common, at most
+SEGMENT_BYTES = 6  # of a segment's key; segments that share one by chance cost time only
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -135,7 +138,7 @@ def common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray
 
 def _signatures(words: int, percent: int, common: np.ndarray, counts: np.ndarray):
     def process(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"n_shingles": [], "set_key": [], "signature": [], "rarest": []}
+        out: dict[str, list] = {"n_shingles": [], "set_key": [], "signature": [], "segments": []}
         for text in batch["text"]:
             s = shingle_set(text, words)
             out["n_shingles"].append(len(s))
@@ -147,8 +150,8 @@ def _signatures(words: int, percent: int, common: np.ndarray, counts: np.ndarray
                 )
             out["set_key"].append(key)
             out["signature"].append(signature(s).tobytes() if len(s) else None)
-            rare = rarest_shingles(s, common, counts, percent)[0] if len(s) else s
-            out["rarest"].append(rare.view(np.int64))
+            keys = segment_keys(s, common, counts, percent) if len(s) else s
+            out["segments"].append(keys.view(np.uint8).reshape(-1, 8)[:, :SEGMENT_BYTES].tobytes())
         return out | {"doc_id": batch["doc_id"]}
 
     return process
@@ -298,6 +301,62 @@ def rarest_shingles(
     return shingles[: size - least + 1], size - least_of_smaller + 1
 
 
+def segment_keys(
+    shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int
+) -> np.ndarray:
+    """Keys of segments of a sorted set; any set alike enough has one of them, too.
+
+    Hashes are cut into ranges, and a segment is what a set has in one of these. Sets that
+    share ``percent`` of their union differ in at most ``spare`` shingles, each in one
+    range, so all other segments are the same. With more ranges than that, it is enough to
+    take ``spare + 1`` segments of each set, rarest first. The number of ranges follows the
+    size: it is one for all sizes from a power of two to the next, and sets near enough to
+    the next one are cut in its way as well.
+    """
+    size = len(shingles)
+    spare = 100 * size // percent - size
+    rarity = np.full(size, 16)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        often = common[at] == shingles
+        rarity[often] = np.maximum(0, 16 - np.frexp(counts[at[often]])[1])
+    hashes = _mixed(shingles)
+    found = []
+    level = size.bit_length() - 1
+    while 100 * size >= percent << level:
+        largest = 2 << level
+        ranges = (100 * largest // percent - largest) * 23 // 20 + 2
+        number = ((shingles >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        starts = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+        keys = _mixed(np.add.reduceat(hashes, starts) + np.uint64(level))
+        keys = keys[np.lexsort((keys, -np.add.reduceat(rarity, starts)))][: spare + 1]
+        if len(keys) <= spare:  # empty segments come last
+            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), number)
+            empty = _mixed((empty << np.uint64(6)) + np.uint64(level + 1))
+            keys = np.r_[keys, np.sort(empty)[: spare + 1 - len(keys)]]
+        found.append(keys)
+        level += 1
+    return np.concatenate(found)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per segment of a document: its key, the document and the group of that."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            segments = part.column("segments").to_pylist()
+            n = [len(s) // SEGMENT_BYTES for s in segments]
+            keys = np.zeros((sum(n), 8), np.uint8)
+            keys[:, :SEGMENT_BYTES] = np.frombuffer(b"".join(segments), np.uint8).reshape(-1, SEGMENT_BYTES)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(keys.view(np.int64).ravel()),
+                    *[pa.array(np.repeat(part.column(c).to_numpy(), n)) for c in ("doc_id", "part")],
+                ],
+                names=["segment", "doc_id", "part"],
+            )
+
+
 def _rarest(percent: int):
     """Rare shingles of the members at home in a block, in an order set by the leaders."""
 
@@ -336,14 +395,15 @@ def near_duplicates(
     columns are ignored.
     """
     spark = docs.sparkSession
+    common, counts = common_shingles(docs, words)
     map_texts(
-        docs, ["doc_id", "text"], _signatures(words, percent, *common_shingles(docs, words)),
-        "doc_id bigint, n_shingles bigint, set_key binary, signature binary, rarest array<bigint>",
+        docs, ["doc_id", "text"], _signatures(words, percent, common, counts),
+        "doc_id bigint, n_shingles bigint, set_key binary, signature binary, segments binary",
     ).write.parquet(f"{work_folder}/signatures")
     signed = spark.read.parquet(f"{work_folder}/signatures")
     folded = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"),
-        *[F.first(c).alias(c) for c in ("signature", "n_shingles", "rarest")],
+        *[F.first(c).alias(c) for c in ("signature", "segments")],
     )
     folded.write.parquet(f"{work_folder}/folded")
     folded = spark.read.parquet(f"{work_folder}/folded")
@@ -359,7 +419,8 @@ def near_duplicates(
     )
     links = _confirmed_links(docs, loose, work_folder, words, percent)
     found = connected_components(links, f"{work_folder}/found")
-    more = _links_between(docs, folded, found, work_folder, words, percent)
+    near = _near_other_groups(folded, loose, work_folder)
+    more = _links_between(docs, near, work_folder, words, percent, common, counts)
     if not more.isEmpty():
         joined = more.union(found.select("node", "component"))
         found = connected_components(joined, f"{work_folder}/joined")
@@ -376,22 +437,59 @@ def near_duplicates(
     )
 
 
+def _near_other_groups(folded: DataFrame, loose: DataFrame, work_folder: str) -> DataFrame:
+    """``doc_id`` and ``part`` (its loose group) of documents with a segment of another group.
+
+    All others have no link to another group.
+    """
+    spark = folded.sparkSession
+    segments = (
+        folded.join(loose.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("part"), "segments")
+        .mapInArrow(_segments, "segment bigint, doc_id bigint, part bigint")
+    )
+    (
+        segments.groupBy("segment").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        .where("low != high").select("segment")
+        .write.parquet(f"{work_folder}/segments")
+    )
+    shared = spark.read.parquet(f"{work_folder}/segments")
+    segments.join(shared, "segment").select("doc_id", "part").distinct().write.parquet(
+        f"{work_folder}/near"
+    )
+    return spark.read.parquet(f"{work_folder}/near")
+
+
 def _links_between(
-    docs: DataFrame, folded: DataFrame, found: DataFrame, work_folder: str, words: int, percent: int
+    docs: DataFrame, near: DataFrame, work_folder: str, words: int, percent: int,
+    common: np.ndarray, counts: np.ndarray,
 ) -> DataFrame:
     """Links between documents of different groups, confirmed on full shingle sets.
 
-    Two sets alike enough share one of their rarest shingles. Past the last of these that
-    either could share, at most ``rest`` shingles follow, so a pair with too few in common
-    until then can't be alike and its sets are never built.
+    ``near`` has the documents to compare (``doc_id``) and their groups (``part``). Two sets
+    alike enough share one of their rarest shingles. Past the last of these that either
+    could share, at most ``rest`` shingles follow, so a pair with too few in common until
+    then can't be alike and its sets are never put side by side.
     """
     spark = docs.sparkSession
-    postings = (
-        folded.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select(
-            "doc_id", F.coalesce("component", "doc_id").alias("part"), F.col("n_shingles").alias("n"),
-            (F.col("n_shingles") - F.size("rarest")).alias("rest"), F.explode("rarest").alias("shingle"),
-        )
+
+    def build(batch: dict[str, list]) -> dict[str, list]:
+        sets = [shingle_set(t, words) for t in batch["text"]]
+        return {
+            "doc_id": batch["doc_id"], "part": batch["part"], "n": [len(s) for s in sets],
+            "rarest": [rarest_shingles(s, common, counts, percent)[0].view(np.int64) for s in sets],
+            "shingles": [s.tobytes() for s in sets],
+        }
+
+    texts = split_by_ids(docs.select("doc_id", "text"), near)[1].join(near, "doc_id").distinct()
+    map_texts(
+        texts, ["doc_id", "part", "text"], build,
+        "doc_id bigint, part bigint, n bigint, rarest array<bigint>, shingles binary",
+    ).where("n > 0").write.parquet(f"{work_folder}/near-sets")
+    sets = spark.read.parquet(f"{work_folder}/near-sets")
+    postings = sets.select(
+        "doc_id", "part", "n", (F.col("n") - F.size("rarest")).alias("rest"),
+        F.explode("rarest").alias("shingle"),
     )
     shared = (
         postings.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"))
@@ -422,12 +520,6 @@ def _links_between(
         .write.parquet(f"{work_folder}/pairs")
     )
     pairs = spark.read.parquet(f"{work_folder}/pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def build(batch: dict[str, list]) -> dict[str, list]:
-        return {
-            "doc_id": batch["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in batch["text"]]
-        }
 
     def alike(batch: dict[str, list]) -> dict[str, list]:
         links: dict[str, list] = {"a": [], "b": []}
@@ -439,11 +531,7 @@ def _links_between(
                 links["b"].append(b)
         return links
 
-    texts = split_by_ids(docs.select("doc_id", "text"), ids)[1].join(ids, "doc_id")
-    map_texts(texts, ["doc_id", "text"], build, "doc_id bigint, shingles binary").write.parquet(
-        f"{work_folder}/pair-sets"
-    )
-    sets = spark.read.parquet(f"{work_folder}/pair-sets")
+    sets = sets.select("doc_id", "shingles")
     compared = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     map_texts(compared, ["a", "b", "set_a", "set_b"], alike, "a bigint, b bigint").write.parquet(
         f"{work_folder}/links-between"

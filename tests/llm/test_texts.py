@@ -209,6 +209,35 @@ def test_sets_alike_enough_meet_in_their_rarest_shingles():
     assert met > 50
 
 
+def test_sets_alike_enough_have_a_segment_in_common():
+    rng = np.random.default_rng(2)
+    met = 0
+    for percent in (40, 80, 95):
+        for _ in range(2000):
+            every = rng.integers(0, 1 << 63, rng.integers(2, 140), np.uint64) * np.uint64(2)
+            cut = rng.integers(0, len(every) // 4 + 1, 2)
+            a, b = np.unique(every[cut[0] :]), np.unique(every[: len(every) - cut[1]])
+            common = np.sort(rng.choice(every, len(every) // 2, replace=False))
+            counts = rng.integers(3, 20_000, len(common))
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
+                keys = [set(near_duplicates.segment_keys(s, common, counts, percent)) for s in (a, b)]
+                assert keys[0] & keys[1]
+                met += 1
+    assert met > 1000
+
+
+def test_documents_with_one_phrase_in_common_are_not_compared(spark, scratch):
+    """However many phrases unlike documents share, they make no pairs."""
+    rng = random.Random(7)
+    texts = []
+    for i in range(600):
+        own = [f"d{i}x{rng.randrange(10**6)}" for _ in range(60)]
+        texts.append(" ".join(own[:30] + f"phrase {i // 2} of two".split() + own[30:]))
+    rows = near_duplicates.near_duplicates(docs_of(spark, texts), scratch + "/work").collect()
+    assert all(r["kept"] for r in rows)
+    assert spark.read.parquet(scratch + "/work/shared").count() <= 12
+
+
 def test_template_pages_stay_in_their_blocks(spark, scratch):
     """Pages with two thirds of their text in common, but no copies of each other."""
     template = " ".join(f"t{i}" for i in range(200))
