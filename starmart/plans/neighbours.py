@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import epoch_seconds, start_of_hour
+from starmart.operators.distinct import tasks_for
 from starmart.schema import WEATHER_TOLERANCE_SECONDS
 
 CODE = "local_authority_ons_code"
@@ -28,14 +29,17 @@ def reports_around_hours(measurements: DataFrame, positions: DataFrame) -> DataF
     """Per hour (``count_time``), one report of each authority that has any less than five
     hours away: the nearest in time, the earlier of two equally near.
 
-    The array ``reports`` holds at most one entry per authority.
+    The array ``reports`` holds at most one entry per authority. A task sorts all copies of
+    its measurements, one per hour around them, so it gets a bounded number of these. The
+    measurements of an authority's day stay together, as most copies go where they meet.
     """
     reach = WEATHER_TOLERANCE_SECONDS // 3600
     start = start_of_hour("time")
     hours = F.array(*[F.timestamp_add("HOUR", F.lit(n), start) for n in range(-reach, reach + 1)])
     gap = F.abs(epoch_seconds("count_time") - epoch_seconds("time"))
+    spread = measurements.repartition(tasks_for(measurements), CODE, F.to_date("time"))
     return (
-        measurements.select(CODE, "time", "description", F.explode(hours).alias("count_time"))
+        spread.select(CODE, "time", "description", F.explode(hours).alias("count_time"))
         .withColumn("gap", gap)
         .where(F.col("gap") < WEATHER_TOLERANCE_SECONDS)
         .groupBy("count_time", CODE)

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starmart.plans import weather
+from starmart.operators import distinct
+from starmart.plans import neighbours, weather
 from starmart.schema import WEATHER_LOG_SCHEMA
 from tests.inputs import weather_line
 
@@ -98,3 +99,20 @@ def test_rain_spells(spark):
         (5, 5, 1),
     ]
     assert weather.parse_weather_log(log).where(F.col("hour").isNull()).count() == 0
+
+
+def test_tasks_for_reports_of_neighbours_follow_the_measurements(spark, monkeypatch):
+    """Measurements read from one file are spread before they are copied and sorted."""
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 10)
+    measurements = spark.range(0, 400, 1, 1).selectExpr(
+        "concat('E', id % 4) as local_authority_ons_code",
+        "timestamp_ntz'2011-03-05 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int)) as time",
+        "'Other' as description",
+    )
+    positions = spark.range(4).selectExpr(
+        "concat('E', id) as local_authority_ons_code", "double(id) as x", "double(id) as y"
+    )
+    around = neighbours.reports_around_hours(measurements, positions)
+    assert "hashpartitioning(local_authority_ons_code" in around._jdf.queryExecution().toString()
+    assert ", 40), REPARTITION_BY_NUM" in around._jdf.queryExecution().toString()
+    assert around.where("size(reports) = 4").count() > 390
