@@ -88,3 +88,16 @@ def test_distinct_rows_are_spread_by_their_number(spark, monkeypatch):
     got = distinct.distinct_rows(twice)
     assert got.rdd.getNumPartitions() == 20
     assert got.count() == got.select("id").distinct().count() == 1000
+
+
+def test_one_of_each_compares_all_columns_and_moves_few(spark):
+    """Rows that differ only in a column nobody reads, or in where a NULL stands, all count."""
+    rows = spark.createDataFrame(
+        [(1, 5, None, 0.0, "x"), (1, 5, None, -0.0, "x"), (1, None, 5, 0.0, "x"), (1, 5, None, 0.0, "y"), (None, 5, 5, 0.0, "x")],
+        "k long, a int, b int, v double, other string",
+    )
+    grouped = distinct.one_of_each(rows, "k").groupBy("k").agg(F.count("a").alias("n"), F.count(F.lit(1)).alias("rows"))
+    assert sorted(tuple(r) for r in grouped.where("k = 1").collect()) == [(1, 2, 3)]
+    assert grouped.where("k is null").first()["rows"] == 1
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
