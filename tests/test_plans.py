@@ -8,7 +8,7 @@ import os
 import pytest
 
 from starmart import jobs
-from starmart.plans import facts, reports
+from starmart.plans import facts, modelling, points, reports
 from starmart.plans.weather import weather_measurements
 from starmart.sources.inputs import Inputs
 
@@ -57,3 +57,10 @@ def test_scan_prunes_columns(spark, data_dir):
     assert "ReadSchema" in plan
     assert "start_junction_road_name" not in plan
     assert "latitude" not in plan
+
+
+@pytest.mark.parametrize("job", [modelling.impute_counts, points.flow_change_points])
+def test_count_rows_move_once(spark, data_dir, job):
+    """What a point needs is computed where its rows are, without further shuffles."""
+    counts = Inputs(spark, os.path.join(data_dir, "sf0.001")).traffic_counts
+    assert _plan(job(counts)).count("Exchange hashpartitioning") == 1
