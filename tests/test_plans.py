@@ -59,7 +59,7 @@ def test_scan_prunes_columns(spark, data_dir):
     assert "latitude" not in plan
 
 
-@pytest.mark.parametrize("job", [modelling.impute_counts, points.flow_change_points])
+@pytest.mark.parametrize("job", [modelling.impute_counts, modelling.point_hour_flows, points.flow_change_points])
 def test_count_rows_move_once(spark, data_dir, job):
     """What a point needs is computed where its rows are, without further shuffles."""
     counts = Inputs(spark, os.path.join(data_dir, "sf0.001")).traffic_counts
