@@ -64,3 +64,9 @@ def test_count_rows_move_once(spark, data_dir, job):
     """What a point needs is computed where its rows are, without further shuffles."""
     counts = Inputs(spark, os.path.join(data_dir, "sf0.001")).traffic_counts
     assert _plan(job(counts)).count("Exchange hashpartitioning") == 1
+
+
+def test_profiles_are_computed_once(spark, data_dir):
+    counts = Inputs(spark, os.path.join(data_dir, "sf0.01")).traffic_counts
+    clusters, _ = modelling.cluster_profiles(modelling.hourly_profiles(counts))
+    assert "Exchange" not in _plan(clusters)
