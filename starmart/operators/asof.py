@@ -9,9 +9,9 @@ the ranges beside. Range partitioning cuts even a key that holds a large share
 of the rows into tasks of similar size.
 
 :func:`nearest_within_bucketed` computes the same result with one shuffle on
-``(by keys, time bucket)``, buckets being as wide as the tolerance (right rows
-are copied into their own bucket and the two beside it). Each group is sorted in
-one task, so it suits data with a bounded number of distinct times per key and
+``(by keys, time bucket)``, buckets being :data:`WIDTH` times as wide as the tolerance
+(right rows near the edge of a bucket are copied into the one beside it). Each group is
+sorted in one task, so it suits data with a bounded number of distinct times per key and
 tolerance window, such as hourly records.
 
 :func:`band_join` must return every pair, so it is a bucketed equi-join: right
@@ -39,6 +39,7 @@ _P = "__range"
 
 
 _MICROS = 1_000_000
+WIDTH = 24  # tolerances in a bucket; wide ones need few copies of right rows
 
 
 def _bucket(micros: Column, tolerance_micros: int) -> Column:
@@ -225,8 +226,8 @@ def nearest_within_bucketed(
     Cheaper than :func:`nearest_within` (one shuffle, no checkpoint), but each
     ``(by, bucket)`` group is sorted in one task, so use it only where a key has
     a bounded number of distinct times per tolerance window: for hourly data
-    with a five-hour tolerance a group holds at most five left times and fifteen
-    right copies, however many rows share a key.
+    with a five-hour tolerance a group holds at most 120 left times and 130
+    right rows, however many rows share a key.
 
     A right row qualifies when its absolute time gap is below
     ``tolerance_seconds``. Of two equally near rows the earlier wins; right rows
@@ -257,9 +258,9 @@ def nearest_within_bucketed(
             *[F.col(k) for k in by],
             r_secs.alias(_T),
             F.lit(0).alias(_SIDE),
-            F.explode(F.array(*[_bucket(r_secs, tol) + F.lit(d) for d in (-1, 0, 1)])).alias(
-                _BUCKET
-            ),
+            F.explode(
+                F.array_distinct(F.array(*[_bucket(r_secs + d, WIDTH * tol) for d in (-tol, tol)]))
+            ).alias(_BUCKET),
             F.struct(*[F.col(c) for c in payload_cols]).alias(_R),
         )
     )
@@ -269,8 +270,8 @@ def nearest_within_bucketed(
         *[F.col(k) for k in by],
         l_secs.alias(_T),
         F.lit(1).alias(_SIDE),
-        _bucket(l_secs, tol).alias(_BUCKET),
-        F.struct(*[F.col(c) for c in left_cols]).alias(_L),
+        _bucket(l_secs, WIDTH * tol).alias(_BUCKET),
+        F.struct(*[F.col(c) for c in left_cols if c not in by]).alias(_L),
     )
     unioned = lft.withColumn(_R, F.lit(None).cast(r.schema[_R].dataType)).unionByName(
         r.withColumn(_L, F.lit(None).cast(lft.schema[_L].dataType))
@@ -300,7 +301,7 @@ def nearest_within_bucketed(
     )
     chosen, chosen_gap = _choose(F.col("__prev"), F.col("__next"), F.col(_T), tol)
     out = scanned.select(
-        *[F.col(f"{_L}.{c}").alias(c) for c in left_cols],
+        *[F.col(c) if c in by else F.col(f"{_L}.{c}").alias(c) for c in left_cols],
         chosen.alias("__chosen"),
         _whole_seconds(chosen_gap).alias(gap_column),
     )

@@ -70,3 +70,14 @@ def test_profiles_are_computed_once(spark, data_dir):
     counts = Inputs(spark, os.path.join(data_dir, "sf0.01")).traffic_counts
     clusters, _ = modelling.cluster_profiles(modelling.hourly_profiles(counts))
     assert "Exchange" not in _plan(clusters)
+
+
+def test_count_rows_do_not_move_to_roads_and_hours(spark, data_dir):
+    """Also where tables are taken as too large to be sent to every task."""
+    counts = Inputs(spark, os.path.join(data_dir, "sf0.001")).traffic_counts
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(facts.enriched_rows(counts, reports.road_keys(counts), reports.time_keys(counts)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
