@@ -226,6 +226,14 @@ def test_resume_after_stop_equals_full_load(spark, data_dir, scratch):
     assert resumed == sorted(map(tuple, full.facts().collect()), key=str)
 
 
+def test_weather_is_looked_up_once_for_all_sources(spark, data_dir, scratch, monkeypatch):
+    calls = []
+    lookup = build.weather_per_hour
+    monkeypatch.setattr(build, "weather_per_hour", lambda *a: calls.append(a) or lookup(*a))
+    jobs.resume_build_after_stop(spark, os.path.join(data_dir, "sf0.001"), str(scratch))
+    assert len(calls) == 1
+
+
 def test_publish_to_catalog(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     root = f"{scratch}/wh"
