@@ -27,7 +27,7 @@ _WEEKDAY_MEANS = ", ".join(
 )
 
 CATEGORY_BY_WEEKDAY = (
-    "SELECT v.category, "
+    "SELECT /*+ BROADCAST(v, t) */ v.category, "
     + _WEEKDAY_MEANS
     + """
 FROM {p}facts f
@@ -38,7 +38,7 @@ GROUP BY v.category
 )
 
 MOTORCYCLES_BY_WEATHER = """
-SELECT w.description,
+SELECT /*+ BROADCAST(v, t, w) */ w.description,
   try_divide(CAST(sum(f.vehicle_count) AS DOUBLE), count(f.vehicle_count)) AS motorcycle_count
 FROM {p}facts f
 JOIN {p}vehicles v ON f.vehicle_id = v.vehicle_id
@@ -51,7 +51,7 @@ ORDER BY motorcycle_count DESC NULLS LAST, w.description
 
 BUSIEST_ROAD_PER_YEAR = """
 WITH means AS (
-  SELECT t.year, r.road_name,
+  SELECT /*+ BROADCAST(r, t) */ t.year, r.road_name,
     try_divide(CAST(sum(f.vehicle_count) AS DOUBLE), count(f.vehicle_count)) AS vehicles
   FROM {p}facts f
   JOIN {p}roads r ON f.road_id = r.road_id
